@@ -109,7 +109,8 @@ def dedupe_by_key(rows: DataFrame, key: str = "model_name", order: Column | None
     return rows.groupBy(key).agg(best).select(key, "best.*")
 
 
-def _differs(left: str, right: str) -> Column:
+def values_differ(left: str, right: str) -> Column:
+    """Any of the four value columns differs between aliases (NULL equals NULL)."""
     return reduce(lambda a, b: a | b, [~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in VALUE_COLUMNS])
 
 
@@ -124,7 +125,7 @@ def catalog_delta(incoming: DataFrame, snapshot: DataFrame) -> DataFrame:
     snap = snapshot.select(*CATALOG_COLUMNS).alias("s")
     joined = inc.join(snap, F.col("i.model_name") == F.col("s.model_name"), "left")
     is_new = F.col("s.model_name").isNull()
-    return joined.where(is_new | _differs("i", "s")).select(
+    return joined.where(is_new | values_differ("i", "s")).select(
         *[F.col(f"i.{c}").alias(c) for c in CATALOG_COLUMNS],
         F.when(is_new, "new").otherwise("changed").alias("change"),
     )
@@ -142,7 +143,7 @@ def catalog_sync(incoming: DataFrame, snapshot: DataFrame) -> DataFrame:
     joined = inc.join(snap, F.col("i.model_name") == F.col("s.model_name"), "full_outer")
     has_inc = F.col("i.model_name").isNotNull()
     has_snap = F.col("s.model_name").isNotNull()
-    change = F.when(has_inc & ~has_snap, "new").when(has_inc & _differs("i", "s"), "changed")
+    change = F.when(has_inc & ~has_snap, "new").when(has_inc & values_differ("i", "s"), "changed")
     cols = [F.when(has_inc, F.col(f"i.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in CATALOG_COLUMNS]
     return joined.select(*cols, change.alias("change"))
 
