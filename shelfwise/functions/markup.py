@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import re
 import xml.etree.ElementTree as ET
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column
@@ -53,18 +53,28 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _XML_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_.\-]*$")
 _XML_ILLEGAL = re.compile("[^\t\n\r\u0020-\ud7ff\ue000-\ufffd\U00010000-\U0010ffff]")
-_INCOMPLETE_TAG = re.compile(r"^</?[A-Za-z]")
+_INCOMPLETE_TAG = re.compile(r"</?[A-Za-z]")
 
 
 class _Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    """An element; its attribute text is parsed on first use."""
 
-    def __init__(self, tag: str, attrs: list[tuple[str, str]], parent: "_Element | None" = None):
+    __slots__ = ("tag", "_attrs", "_attr_text", "children", "parent")
+
+    def __init__(self, tag: str, attrs: list[tuple[str, str]] | None, parent: "_Element | None" = None,
+                 attr_text: str = ""):
         self.tag = tag
-        self.attrs = attrs
+        self._attrs = attrs
+        self._attr_text = attr_text
         self.children: list = []
         self.parent = parent
 
+    @property
+    def attrs(self) -> list[tuple[str, str]]:
+        if self._attrs is None:
+            self._attrs = _parse_attrs(self._attr_text)
+        return self._attrs
+
     def attr(self, name: str) -> str | None:
         for key, value in self.attrs:
             if key == name:
@@ -94,25 +104,52 @@ class _Element:
         return "".join(out)
 
 
-class _TreeBuilder(HTMLParser):
+# One token per match: comment, declaration, processing instruction, end tag,
+# start tag (with its attribute text) or a run of text.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<![^>]*(?:>|\Z)"
+    r"|<\?[^>]*(?:>|\Z)"
+    r"|</(?P<end>[A-Za-z][^\t\n\f\r />]*)[^>]*>"
+    r"|<(?P<start>[A-Za-z][^\t\n\f\r />]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|(?P<text>[^<]+|<)",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\t\n\f\r />"'=][^\t\n\f\r />"'=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\t\n\f\r >]+)))?""")
+# Elements whose content is raw text up to their end tag.
+RAW_TEXT = frozenset(("script", "style"))
+
+
+def _parse_attrs(attr_text: str) -> list[tuple[str, str]]:
+    """Attributes in source order; the first of repeated names wins."""
+    seen = set()
+    kept = []
+    for m in _ATTR.finditer(attr_text):
+        name = m.group(1).lower()
+        if name in seen or not _XML_NAME.match(name):
+            continue
+        seen.add(name)
+        raw = next((g for g in m.group(2, 3, 4) if g is not None), "")
+        kept.append((name, unescape(raw) if "&" in raw else raw))
+    return kept
+
+
+class _TreeBuilder:
     """Builds an element tree with the browser's error recovery (a subset).
 
-    Entities are decoded by ``html.parser``; void elements never take
-    children; an end tag closes every element opened after its match; an end
-    tag without an open match is ignored; ``li``, ``dt``/``dd``, ``p``, ``a``
-    and headings close their open predecessor as browsers do; whatever is
-    still open at the end closes with its parent.  An incomplete tag at the end
-    of a truncated document is dropped.
+    A regular-expression tokenizer feeds the tree: entities are decoded in
+    text and attribute values; script and style bodies are raw text; void
+    elements never take children; an end tag closes every element opened
+    after its match; an end tag without an open match is ignored; ``li``,
+    ``dt``/``dd``, ``p``, ``a`` and headings close their open predecessor as
+    browsers do; whatever is still open at the end closes with its parent.
+    A tag cut off by the end of a truncated document is dropped.
     """
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.root = _Element("#document", [])
         self.stack: list[_Element] = [self.root]
 
-    def _open_tags(self) -> list[str]:
-        return [e.tag for e in self.stack]
-
     def _close_to(self, tag: str, stop: frozenset[str] = frozenset()) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
@@ -122,7 +159,7 @@ class _TreeBuilder(HTMLParser):
             if t in stop:
                 return
 
-    def handle_starttag(self, tag, attrs):
+    def start(self, tag: str, attr_text: str) -> _Element:
         if tag == "li":
             self._close_to("li", frozenset({"ul", "ol"}))
         elif tag in ("dt", "dd"):
@@ -134,32 +171,39 @@ class _TreeBuilder(HTMLParser):
             self._close_to("p", frozenset({"button", "table", "td", "th"}))
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
             self.stack.pop()
-        seen = set()
-        kept = []
-        for name, value in attrs:
-            if name in seen or not _XML_NAME.match(name or ""):
-                continue
-            seen.add(name)
-            kept.append((name, "" if value is None else value))
-        el = _Element(tag, kept, self.stack[-1])
+        el = _Element(tag, None if attr_text.strip() else [], self.stack[-1], attr_text)
         self.stack[-1].children.append(el)
         if tag not in VOID_ELEMENTS:
             self.stack.append(el)
+        return el
 
-    # "<div/>" opens a div in HTML; only void elements are self-contained.
-    handle_startendtag = handle_starttag
-
-    def handle_endtag(self, tag):
-        self._close_to(tag)
-
-    def handle_data(self, data):
+    def text(self, data: str) -> None:
         if data:
             self.stack[-1].children.append(data)
 
-    def finish(self) -> _Element:
-        if _INCOMPLETE_TAG.match(self.rawdata or ""):
-            self.rawdata = ""
-        self.close()
+    def feed(self, html: str) -> _Element:
+        pos, n = 0, len(html)
+        while pos < n:
+            m = _TOKEN.match(html, pos)
+            end = m.end()
+            if m.group("text") is not None:
+                chunk = m.group("text")
+                if chunk == "<" and _INCOMPLETE_TAG.match(html, pos) and html.find(">", pos) < 0:
+                    break
+                self.text(unescape(chunk) if "&" in chunk else chunk)
+            elif m.group("start") is not None:
+                tag = m.group("start").lower()
+                self.start(tag, m.group("attrs"))
+                if tag in RAW_TEXT:
+                    close = re.compile(rf"</{tag}[\t\n\f\r />]", re.I).search(html, end)
+                    body_end = close.start() if close else n
+                    self.text(html[end:body_end])
+                    self._close_to(tag)
+                    gt = html.find(">", body_end) if close else -1
+                    end = gt + 1 if gt >= 0 else n
+            elif m.group("end") is not None:
+                self._close_to(m.group("end").lower())
+            pos = end
         return self.root
 
 
@@ -283,9 +327,7 @@ def select_first(scope: _Element, steps) -> _Element | None:
 
 def parse_html(html: str) -> _Element:
     """Parse one HTML document leniently; returns the document node."""
-    builder = _TreeBuilder()
-    builder.feed(html)
-    return builder.finish()
+    return _TreeBuilder().feed(html)
 
 
 def document_xml(html: str | None) -> str | None:
@@ -304,10 +346,13 @@ def document_xml(html: str | None) -> str | None:
     return _to_xml(wrapper)
 
 
-def _field_value(scope: _Element, chain, output: str) -> str | None:
+def _field_value(scope: _Element, chain, output: str, memo: dict) -> str | None:
     el = scope
-    for steps in chain:
-        el = select_first(el, steps)
+    for depth in range(len(chain)):
+        key = tuple(id(steps) for steps in chain[: depth + 1])
+        if key not in memo:
+            memo[key] = select_first(el, chain[depth])
+        el = memo[key]
         if el is None:
             return None
     if output == "text":
@@ -325,10 +370,14 @@ def compile_fields(fields: dict[str, tuple[str, str]]) -> list[tuple[str, list,
     ``"@attribute"``.
     """
     plan = []
+    parsed: dict[str, list] = {}
     for name, (path, output) in fields.items():
         if output not in ("text", "exists") and not output.startswith("@"):
             raise ValueError(f"unsupported output {output!r} for field {name}")
-        plan.append((name, [parse_selector(p) for p in path.split(">>")], output))
+        parts = [p.strip() for p in path.split(">>")]
+        # Equal selector prefixes share parsed steps, so their matches are reused.
+        chain = [parsed.setdefault(" >> ".join(parts[: i + 1]), parse_selector(p)) for i, p in enumerate(parts)]
+        plan.append((name, chain, output))
     return plan
 
 
@@ -349,7 +398,11 @@ def select_records(html: str | None, item_selector: str, fields: dict[str, tuple
         items = container.elements() if container is not None else []
     else:
         items = select_all(doc, steps)
-    return [{name: _field_value(item, chain, output) for name, chain, output in plan} for item in items]
+    records = []
+    for item in items:
+        memo: dict = {}
+        records.append({name: _field_value(item, chain, output, memo) for name, chain, output in plan})
+    return records
 
 
 def html_records(html: Column, item_selector: str, fields: dict[str, tuple[str, str]],
