@@ -94,19 +94,19 @@ def merge_upsert(spark, base):
     return C.merge_upsert(snapshot, delta.drop("change"))
 
 
-def catalog_sync(spark, base):
+def catalog_sync(spark, base, jdbc: CS.JdbcTarget | None = None):
     """Next catalog snapshot with new/changed marks.
 
-    Runs the full sync: upsert of the delta into a relational table (an
-    embedded database in this job's folder), publish of the snapshot as a
-    new version, and the reject log.
+    Runs the full sync: the delta is upserted into the relational products
+    table ``jdbc`` (when given) first, then the snapshot is published as a
+    new version named by the latest sync run, and rejected cards are logged.
     """
     folder = run_dir(spark, "catalog_sync")
     web_pages = _t(spark, base, "web_pages")
     snapshot = _t(spark, base, "catalog_snapshot").select(*C.CATALOG_COLUMNS)
     version = _latest_run(web_pages)
     result = CS.run_catalog_sync(
-        web_pages, snapshot, publish_root=f"{folder}/snapshot", version=version,
+        web_pages, snapshot, publish_root=f"{folder}/snapshot", version=version, jdbc=jdbc,
         reject_log=f"{folder}/rejected_cards",
     )
     return result.catalog
@@ -172,7 +172,8 @@ def model_identity_clusters(spark, base):
 
 def distinct_models_per_run_approx(spark, base):
     """Distinct card names shown per sync run."""
-    return C.distinct_models_per_run(_cards(spark, base))
+    web_pages = _t(spark, base, "web_pages")
+    return C.distinct_models_per_run(X.extract_product_cards(web_pages), X.pages_of_kind(web_pages, "listing"))
 
 
 # --------------------------------------------------------------------------

@@ -33,16 +33,25 @@ def landed_prices(fields: DataFrame) -> DataFrame:
     )
 
 
-def latest_page_per_row(fields: DataFrame) -> DataFrame:
-    """The seller page with the latest fetched_at per sheet row (ties: larger page_id)."""
-    best = F.max_by(F.struct(*[c for c in fields.columns if c != "row_no"]), F.struct("fetched_at", "page_id"))
-    return fields.groupBy("row_no").agg(best.alias("p")).select("row_no", "p.*")
+def latest_page_per_row(seller_pages: DataFrame, fields: DataFrame) -> DataFrame:
+    """Fields of each sheet row's latest seller page (latest fetched_at, ties:
+    larger page_id).
+
+    The latest page is chosen among all landed seller pages, so a latest
+    page without readable HTML leaves the row without fields (unparsed)
+    rather than falling back to an older page.
+    """
+    latest = seller_pages.groupBy("row_no").agg(
+        F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
+    )
+    return latest.join(fields.drop("row_no", "fetched_at"), "page_id", "left")
 
 
 def audit_prices(price_list: DataFrame, fields: DataFrame) -> DataFrame:
     """Status of each sheet row's listed price against its landed price.
 
-    ``fields`` is one extracted seller page per row_no.  status:
+    ``fields`` holds each row's chosen seller page (see
+    :func:`latest_page_per_row`); rows without one are unparsed.  status:
     unsupported (no rule for the page), unparsed (no page, or price or listed
     unreadable), match (landed equals listed exactly), else mismatch.
     """
@@ -107,7 +116,7 @@ def price_audit(price_list: DataFrame, fields: DataFrame, reviews: DataFrame, st
     cleared, otherwise the sheet's value; other statuses keep the sheet's.
     """
     rows = select_row_range(price_list, start_row)
-    audited = audit_prices(rows, latest_page_per_row(fields))
+    audited = audit_prices(rows, fields)
     resolved = resolve_reviews(audited.where(F.col("status") == "mismatch"), reviews)
     j = audited.join(resolved, "row_no", "left")
     verified = (

@@ -268,13 +268,17 @@ def stale_models(snapshot: DataFrame, incoming: DataFrame, listing_pages: DataFr
     return joined.where(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff)).select("model_name", "last_seen")
 
 
-def distinct_models_per_run(cards: DataFrame) -> DataFrame:
-    """Distinct non-NULL card names per run.
+def distinct_models_per_run(cards: DataFrame, listing_pages: DataFrame) -> DataFrame:
+    """Distinct non-NULL card names per run of the listing pages.
 
     Counted exactly with a two-level aggregate: (run, name) pairs are
     combined map-side, then counted per run.  The result meets any
     estimation tolerance, including exact small counts, which HyperLogLog
-    does not guarantee.
+    does not guarantee.  Runs whose pages show no named card count 0.
     """
     pairs = cards.where(F.col("name").isNotNull() & F.col("run_id").isNotNull()).select("run_id", "name").distinct()
-    return pairs.groupBy("run_id").agg(F.count("*").alias("approx_models"))
+    counts = pairs.groupBy("run_id").agg(F.count("*").alias("approx_models"))
+    runs = listing_pages.where(F.col("run_id").isNotNull()).select("run_id").distinct()
+    return runs.join(counts, "run_id", "left").select(
+        "run_id", F.coalesce(F.col("approx_models"), F.lit(0)).cast("bigint").alias("approx_models")
+    )

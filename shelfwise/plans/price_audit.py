@@ -6,19 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators import audit as A
-from shelfwise.operators.extract import extract_seller_fields
+from shelfwise.operators.extract import extract_seller_fields, pages_of_kind
+
+
+def latest_seller_fields(price_sheet: DataFrame, web_pages: DataFrame, seller_rules: DataFrame) -> DataFrame:
+    """Extracted fields of each sheet row's latest seller page."""
+    fields = extract_seller_fields(web_pages, price_sheet, seller_rules)
+    seller_pages = pages_of_kind(web_pages, "seller").select("row_no", "page_id", "fetched_at")
+    return A.latest_page_per_row(seller_pages, fields)
 
 
 def plan_price_audit(price_sheet: DataFrame, web_pages: DataFrame, seller_rules: DataFrame,
                      review_answers: DataFrame, start_row: int = 2) -> DataFrame:
-    fields = extract_seller_fields(web_pages, price_sheet, seller_rules)
+    fields = latest_seller_fields(price_sheet, web_pages, seller_rules)
     return A.price_audit(price_sheet, fields, review_answers, start_row)
 
 
 def audited_prices(price_sheet: DataFrame, web_pages: DataFrame, seller_rules: DataFrame) -> DataFrame:
     """Status of every sheet row: row_no, seller, landed_price, listed, status."""
-    fields = A.latest_page_per_row(extract_seller_fields(web_pages, price_sheet, seller_rules))
-    return A.audit_prices(price_sheet, fields)
+    return A.audit_prices(price_sheet, latest_seller_fields(price_sheet, web_pages, seller_rules))
 
 
 def run_price_audit(price_sheet: DataFrame, web_pages: DataFrame, seller_rules: DataFrame,

@@ -162,7 +162,7 @@ def test_audit_and_reviews(spark):
          (4, 12, "seller", "1원", "무료"), (5, 13, "unsupported", None, None), (6, 14, "seller", "1원", "무료"),
          (7, 15, "seller", "1원", "무료"), (8, 16, "seller", "1원", "무료")],
         "row_no long, page_id long, rule_kind string, price_text string, shipping_text string",
-    ).withColumn("fetched_at", F.lit(dt.datetime(2026, 7, 1)).cast("timestamp_ntz"))
+    )
     reviews = spark.createDataFrame(
         [(3, dt.datetime(2026, 7, 2), "12500"), (6, dt.datetime(2026, 7, 2), ""), (7, dt.datetime(2026, 7, 2), "abc"),
          (8, dt.datetime(2026, 7, 2), " ")],
