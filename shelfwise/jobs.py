@@ -25,7 +25,7 @@ from shelfwise.plans import cross_channel_qa as QA
 from shelfwise.plans import listing_inventory as LI
 from shelfwise.plans import option_catalog as OC
 from shelfwise.plans import price_audit as PA
-from shelfwise.session import run_dir
+from shelfwise.session import reliable_checkpoint, run_dir
 from shelfwise.sources import catalog_store as CST
 from shelfwise.sources import sheets as SH
 from shelfwise.tables import load, table_path
@@ -343,7 +343,7 @@ def sold_out_share_per_day(spark, base):
 def option_sheet_validation(spark, base):
     """First broken rule per sheet row; writes clean and quarantine tables."""
     folder = run_dir(spark, "option_sheet_validation")
-    checked = O.validate_sheet(_sheet(spark, base)).checkpoint()
+    checked = reliable_checkpoint(O.validate_sheet(_sheet(spark, base)))
     checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{folder}/clean")
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine")
     return checked.select("row_no", "reason")
@@ -471,7 +471,7 @@ def listing_inventory(spark, base):
     """Distinct listings per session; writes the report and the progress table."""
     folder = run_dir(spark, "listing_inventory")
     plan = LI.plan_listing_inventory(_screens(spark, base))
-    inventory = plan.inventory.checkpoint()
+    inventory = reliable_checkpoint(plan.inventory)
     SH.export_listing_report(inventory, f"{folder}/report")
     plan.progress.write.mode("overwrite").parquet(f"{folder}/progress")
     return inventory

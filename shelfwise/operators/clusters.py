@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.catalog import NOT_AVAILABLE
-from shelfwise.session import shared_dir
+from shelfwise.session import reliable_checkpoint, shared_dir
 
 
 def model_links(snapshot: DataFrame) -> DataFrame:
@@ -39,15 +39,13 @@ def model_identity_clusters(snapshot: DataFrame, max_rounds: int = 1000) -> Data
     spark = snapshot.sparkSession
     shared_dir(spark)
     names = snapshot.select("model_name").where(F.col("model_name").isNotNull()).distinct()
-    edges = model_links(snapshot).checkpoint()
-    labels = names.select("model_name", F.col("model_name").alias("label")).checkpoint()
+    edges = reliable_checkpoint(model_links(snapshot))
+    labels = reliable_checkpoint(names.select("model_name", F.col("model_name").alias("label")))
     for _ in range(max_rounds):
         link_label = edges.join(labels, "model_name").groupBy("link").agg(F.min("label").alias("label"))
         via_links = edges.join(link_label, "link").select("model_name", "label")
-        updated = (
-            labels.unionByName(via_links)
-            .groupBy("model_name").agg(F.min("label").alias("label"))
-            .checkpoint()
+        updated = reliable_checkpoint(
+            labels.unionByName(via_links).groupBy("model_name").agg(F.min("label").alias("label"))
         )
         moved = updated.alias("n").join(labels.alias("o"), "model_name").where(
             F.col("n.label") < F.col("o.label")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import options as O
 from shelfwise.operators import sequence as S
 from shelfwise.sources.sheets import OPTION_TABLE_COLUMNS, append_options, batch_payloads
+from shelfwise.session import reliable_checkpoint
 
 
 def flagged_names(day: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def run_option_catalog(option_sheet: DataFrame, app_screens: DataFrame, as_of=No
                        chunk_size: int = 50) -> OptionRun:
     """Build the day's rows, append them to the option table, render payloads
     of ``chunk_size`` rows and list the collector's work."""
-    ordered = ordered_option_rows(option_sheet, app_screens, as_of).checkpoint()
+    ordered = reliable_checkpoint(ordered_option_rows(option_sheet, app_screens, as_of))
     rows = ordered.select(*OPTION_TABLE_COLUMNS)
     payloads = batch_payloads(ordered, chunk_size, order="row_order")
     worklist = lookup_worklist(option_sheet, app_screens, as_of)

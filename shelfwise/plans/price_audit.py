@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import audit as A
 from shelfwise.operators.extract import extract_seller_fields, pages_of_kind
+from shelfwise.session import reliable_checkpoint
 
 
 def latest_seller_fields(price_sheet: DataFrame, web_pages: DataFrame, seller_rules: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def run_price_audit(price_sheet: DataFrame, web_pages: DataFrame, seller_rules:
     the audited rows; ``queue_out`` the mismatches still awaiting a usable
     answer.  Both are new folders written whole.
     """
-    audit = plan_price_audit(price_sheet, web_pages, seller_rules, review_answers, start_row).checkpoint()
+    audit = reliable_checkpoint(plan_price_audit(price_sheet, web_pages, seller_rules, review_answers, start_row))
     if sheet_out is not None:
         updates = audit.select("row_no", F.col("verified_price").alias("new_verified"))
         sheet = price_sheet.join(updates, "row_no", "left").withColumn(

@@ -118,3 +118,19 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(zpath)
     _SHIPPED.add(key)
+
+
+def reliable_checkpoint(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    An eager checkpoint runs the plan for its count and again to write the
+    files unless the data is cached meanwhile; persisting first makes the
+    write read the cached blocks.  The cache is dropped once the files exist,
+    and the returned DataFrame reads only the checkpoint.
+    """
+    shared_dir(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -21,7 +21,7 @@ from shelfwise.operators.extract import extract_product_cards
 from shelfwise.plans.catalog_sync import JdbcTarget
 from shelfwise.sources.catalog_store import COMPLETE_MARKER, latest_version, version_path
 from shelfwise.sources.jdbc import upsert_jdbc
-from shelfwise.session import path_exists
+from shelfwise.session import path_exists, reliable_checkpoint
 
 ORDER_FIELDS = [
     T.StructField("fetched_at", T.TimestampNTZType()),
@@ -73,7 +73,7 @@ def sync_batch(pages: DataFrame, batch_id: int, root: str, base_snapshot: DataFr
     if listing.isEmpty():
         return False
     incoming = C.dedupe_by_key(C.incoming_rows(extract_product_cards(listing)))
-    merged = merge_batch(read_state(spark, root, base_snapshot), incoming).checkpoint()
+    merged = reliable_checkpoint(merge_batch(read_state(spark, root, base_snapshot), incoming))
     if jdbc is not None:
         delta = merged.where(F.col("change").isNotNull()).select(*C.CATALOG_COLUMNS)
         upsert_jdbc(delta, jdbc.url, jdbc.table, "model_name", jdbc.driver, column_types=jdbc.column_types)
