@@ -62,7 +62,8 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # A few tasks per core even out pages of very different sizes.
+        return df.repartition(cores * 3)
     return df
 
 

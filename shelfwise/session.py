@@ -121,16 +121,11 @@ def ship_package(spark: SparkSession | None = None) -> None:
 
 
 def reliable_checkpoint(df):
-    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+    """Checkpoint ``df`` eagerly to the shared checkpoint folder.
 
-    An eager checkpoint runs the plan for its count and again to write the
-    files unless the data is cached meanwhile; persisting first makes the
-    write read the cached blocks.  The cache is dropped once the files exist,
-    and the returned DataFrame reads only the checkpoint.
+    The files land under ``spark.checkpoint.dir`` (never a local checkpoint),
+    so later stages read them instead of recomputing the lineage, also after
+    an executor is lost.
     """
     shared_dir(df.sparkSession)
-    df = df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    return df.checkpoint(eager=True)
