@@ -75,7 +75,8 @@ def run_option_catalog(option_sheet: DataFrame, app_screens: DataFrame, as_of=No
     of ``chunk_size`` rows and list the collector's work."""
     ordered = reliable_checkpoint(ordered_option_rows(option_sheet, app_screens, as_of))
     rows = ordered.select(*OPTION_TABLE_COLUMNS)
-    payloads = batch_payloads(ordered, chunk_size, order="row_order")
+    bucket = F.struct(F.col("row_order.part"), F.floor(F.col("row_order.a") / 4096))
+    payloads = batch_payloads(ordered, chunk_size, order="row_order", bucket=bucket)
     worklist = lookup_worklist(option_sheet, app_screens, as_of)
     if table is not None:
         append_options(rows, table)

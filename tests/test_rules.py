@@ -243,3 +243,15 @@ def test_parse_profiles_rejects(spark):
                    5: (960000.0, None), 6: (None, "not_numeric")}
     urls = Q.build_query_urls(Q.accepted_profiles(grid)).orderBy("profile_id").collect()
     assert urls[0]["url"].startswith(Q.RESULTS_BASE + "?isButton=false&recordsNo1=1500000.0&recordsNo2=1")
+
+
+def test_ordinal_within_matches_row_number(spark):
+    from shelfwise.operators.ordering import ordinal_within
+
+    # One hot group spread over many buckets, one small group, gaps in row_no.
+    rows = [("hot", n * 3) for n in range(20000)] + [("cold", 7), ("cold", 2)]
+    df = spark.createDataFrame(rows, "g string, row_no long")
+    got = ordinal_within(df, ["g"], F.floor(F.col("row_no") / 1000), ["row_no"], "pos")
+    out = {(r["g"], r["row_no"]): r["pos"] for r in got.collect()}
+    assert out[("cold", 2)] == 1 and out[("cold", 7)] == 2
+    assert all(out[("hot", n * 3)] == n + 1 for n in range(20000))
