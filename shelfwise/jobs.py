@@ -66,7 +66,9 @@ def normalize_card_links(spark, base):
 
 
 def _incoming(spark, base):
-    return C.incoming_rows(_cards(spark, base))
+    # Copies of a landed page give identical cards, which every user of the
+    # incoming rows reduces by key, so the copy de-duplication is skipped.
+    return C.incoming_rows(X.extract_product_cards(_t(spark, base, "web_pages"), dedupe=False))
 
 
 def dedupe_by_key(spark, base):
@@ -75,10 +77,10 @@ def dedupe_by_key(spark, base):
 
 
 def union_batches(spark, base):
-    """Snapshot plus every incoming row, as a bag."""
+    """Snapshot plus every incoming row (each landed page once), as a bag."""
     return C.union_batches(
         _t(spark, base, "catalog_snapshot").select(*C.CATALOG_COLUMNS),
-        _incoming(spark, base).select(*C.CATALOG_COLUMNS),
+        C.incoming_rows(_cards(spark, base)).select(*C.CATALOG_COLUMNS),
     )
 
 
@@ -173,7 +175,8 @@ def model_identity_clusters(spark, base):
 def distinct_models_per_run_approx(spark, base):
     """Distinct card names shown per sync run."""
     web_pages = _t(spark, base, "web_pages")
-    return C.distinct_models_per_run(X.extract_product_cards(web_pages), X.pages_of_kind(web_pages, "listing"))
+    cards = X.extract_product_cards(web_pages, dedupe=False)
+    return C.distinct_models_per_run(cards, X.pages_of_kind(web_pages, "listing"))
 
 
 # --------------------------------------------------------------------------

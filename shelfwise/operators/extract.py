@@ -73,11 +73,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def extract_product_cards(web_pages: DataFrame, card_selector: str = CARD_SELECTOR,
-                          fields: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+                          fields: dict[str, tuple[str, str]] | None = None, dedupe: bool = True) -> DataFrame:
     """One row per product card of the listing pages, each page once.
 
     Columns: page_id, card_pos (1-based), name, price_text, href, has_img,
-    data_original, src, spec, plus the page's run_id and fetched_at.
+    data_original, src, spec, plus the page's run_id and fetched_at.  With
+    ``dedupe=False`` a page that landed twice yields its (identical) cards
+    twice; callers that reduce cards by key anyway skip a shuffle that way.
     """
     pages = spread(pages_of_kind(web_pages, "listing").select("page_id", "run_id", "fetched_at", "html"))
     records = html_records(F.col("html"), card_selector, fields or CARD_FIELDS)
@@ -95,7 +97,7 @@ def extract_product_cards(web_pages: DataFrame, card_selector: str = CARD_SELECT
         "run_id",
         "fetched_at",
     )
-    return out.dropDuplicates(["page_id", "card_pos"])
+    return out.dropDuplicates(["page_id", "card_pos"]) if dedupe else out
 
 
 CARD_COLUMNS = ["page_id", "card_pos", "name", "price_text", "href", "has_img", "data_original", "src", "spec"]

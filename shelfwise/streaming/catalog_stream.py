@@ -72,7 +72,7 @@ def sync_batch(pages: DataFrame, batch_id: int, root: str, base_snapshot: DataFr
     listing = pages.where(F.col("page_kind") == "listing")
     if listing.isEmpty():
         return False
-    incoming = C.dedupe_by_key(C.incoming_rows(extract_product_cards(listing)))
+    incoming = C.dedupe_by_key(C.incoming_rows(extract_product_cards(listing, dedupe=False)))
     merged = reliable_checkpoint(merge_batch(read_state(spark, root, base_snapshot), incoming))
     if jdbc is not None:
         delta = merged.where(F.col("change").isNotNull()).select(*C.CATALOG_COLUMNS)
