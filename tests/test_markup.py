@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import markup as M
 from shelfwise.operators import extract as X
 
-# The fixture card: the img tag is never closed, as browsers allow.
+# A product card made up for the test; its img tag is never closed, as browsers allow.
 CARD = (
     '<li class="prod_item prod_layer">'
     '<div class="thumb_image"><a href="/p/1"><img data-original="//i.example/a.jpg?s=1" src="//i.example/blank.gif"></a></div>'

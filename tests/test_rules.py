@@ -1,4 +1,4 @@
-"""Literal cases for the column rules and small operators."""
+"""Literal cases for the column rules and small operators (all rows are made up for the tests)."""
 
 import datetime as dt
 
