@@ -563,3 +563,26 @@ def step_status_matrix(spark, base):
 def step_failure_rates(spark, base):
     """Failure rate of each app test step."""
     return Q.step_failure_rates(Q.step_status_matrix(_t(spark, base, "step_log")))
+
+
+# --------------------------------------------------------------------------
+# Work lists
+# --------------------------------------------------------------------------
+
+
+def option_lookup_worklist(spark, base, as_of=None):
+    """Flagged product names of the day without a landed option-sheet screen.
+
+    These are the products an outside collector still has to open on the
+    app before the option catalog can price them.
+    """
+    return OC.lookup_worklist(_sheet(spark, base), _screens(spark, base), as_of)
+
+
+def review_queue(spark, base, start_row: int = 2):
+    """Price mismatches still waiting for a usable reviewer answer."""
+    audit = PA.plan_price_audit(
+        _t(spark, base, "price_sheet"), _t(spark, base, "web_pages"), _t(spark, base, "seller_rules"),
+        _t(spark, base, "review_answers"), start_row,
+    )
+    return A.review_queue(audit)

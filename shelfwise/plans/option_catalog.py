@@ -58,7 +58,7 @@ def lookup_worklist(option_sheet: DataFrame, app_screens: DataFrame, as_of=None)
     """Flagged names of the day without any option-sheet screen."""
     names = flagged_names(O.day_rows(option_sheet, as_of))
     sheets = S.option_sheets(app_screens).select("product_name")
-    return names.join(sheets, "product_name", "left_anti")
+    return names.join(sheets, "product_name", "left_anti").select("obs_date", "product_name")
 
 
 @dataclass

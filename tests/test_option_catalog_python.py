@@ -43,3 +43,16 @@ def test_option_catalog_equals_python(spark, tables):
                     want.append((day, name, option, eff, "옵션", lst, B.rate(lst, sale), sale))
     got = [tuple(r) for r in jobs.option_catalog(spark, base).collect()]
     assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_lookup_worklist_equals_python(spark, tables):
+    base = data_dir(tables)
+    sheet = [r.asDict() for r in load(spark, base, "option_sheet").collect()]
+    screens = [r.asDict() for r in load(spark, base, "app_screens").collect()]
+    day = max(r["obs_date"] for r in sheet)
+    flagged = {r["product_name"] for r in sheet if r["obs_date"] == day and r["product_name"] is not None
+               and r["product_name"].strip() and LOOKUP.search(r["product_name"])}
+    covered = {s["product_name"] for s in screens if B.is_option_sheet(s["xml"])}
+    want = {(day, n) for n in flagged - covered}
+    assert {tuple(r) for r in jobs.option_lookup_worklist(spark, base).collect()} == want
