@@ -586,3 +586,9 @@ def review_queue(spark, base, start_row: int = 2):
         _t(spark, base, "review_answers"), start_row,
     )
     return A.review_queue(audit)
+
+
+def catalog_reject_log(spark, base):
+    """Cards the sync rejects, with their reason (each landed page once)."""
+    cards = X.extract_product_cards(_t(spark, base, "web_pages"), dedupe=False)
+    return CS.rejected_cards(cards)

@@ -67,3 +67,18 @@ def test_catalog_jobs_equal_python(spark, tables):
             last[c["name"]] = max(last.get(c["name"], c["fetched_at"]), c["fetched_at"])
     stale = {(n, last.get(n)) for n in snap if last.get(n) is None or last[n] < cutoff}
     assert {tuple(r) for r in jobs.stale_catalog_models(spark, base).collect()} == stale
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_reject_log_equals_python(spark, tables):
+    base = data_dir(tables)
+    cards = [c.asDict() for c in extract_product_cards(load(spark, base, "web_pages")).collect()]
+    want = set()
+    for c in cards:
+        link = link_of(c)
+        reason = ("no_name" if c["name"] is None else "no_price" if c["price_text"] is None
+                  else "no_image" if not c["has_img"] else "no_spec" if c["spec"] is None
+                  else "bad_image_link" if link not in (None, "") and "//" not in link else None)
+        if reason:
+            want.add((c["page_id"], c["card_pos"], c["name"], reason))
+    assert {tuple(r) for r in jobs.catalog_reject_log(spark, base).collect()} == want
