@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.catalog import NOT_AVAILABLE
-from shelfwise.session import reliable_checkpoint, shared_dir
+from shelfwise.operators.components import connected_components
 
 
 def model_links(snapshot: DataFrame) -> DataFrame:
@@ -23,35 +23,20 @@ def model_links(snapshot: DataFrame) -> DataFrame:
     return edges.where(F.col("link.url").isNotNull() & (F.col("link.url") != NOT_AVAILABLE)).distinct()
 
 
-def model_identity_clusters(snapshot: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def model_identity_clusters(snapshot: DataFrame) -> DataFrame:
     """Cluster model names that share a detail or image link, transitively.
 
-    Minimum-label propagation over the bipartite graph of names and links:
-    each round takes, per link, the smallest label of its names and, per
-    name, the smallest label of its links.  Both steps are map-side-combined
-    aggregates, so a link shared by a third of all names is reduced before it
-    is shuffled, and no pairs of names are ever formed.  Labels are
-    checkpointed to the shared checkpoint folder every round, which keeps the
-    lineage short and lets a lost executor recompute from the last round.
+    Each link ties its names to the smallest of them: a map-side combined
+    aggregate, so no pairs of names are formed, however many share a link.
+    The ties' connected components are the clusters.
 
     Columns: model_name, cluster (smallest name of the component), size.
     """
-    spark = snapshot.sparkSession
-    shared_dir(spark)
     names = snapshot.select("model_name").where(F.col("model_name").isNotNull()).distinct()
-    edges = reliable_checkpoint(model_links(snapshot))
-    labels = reliable_checkpoint(names.select("model_name", F.col("model_name").alias("label")))
-    for _ in range(max_rounds):
-        link_label = edges.join(labels, "model_name").groupBy("link").agg(F.min("label").alias("label"))
-        via_links = edges.join(link_label, "link").select("model_name", "label")
-        updated = reliable_checkpoint(
-            labels.unionByName(via_links).groupBy("model_name").agg(F.min("label").alias("label"))
-        )
-        moved = updated.alias("n").join(labels.alias("o"), "model_name").where(
-            F.col("n.label") < F.col("o.label")
-        ).limit(1).count()
-        labels = updated
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("model_name", F.col("label").alias("cluster"), "size")
+    links = model_links(snapshot)
+    first = links.groupBy("link").agg(F.min("model_name").alias("first_name"))
+    found = connected_components(links.join(first, "link"), "model_name", "first_name")
+    labels = names.join(found, names["model_name"] == found["node"], "left").select(
+        "model_name", F.coalesce("component", "model_name").alias("cluster"))
+    sizes = labels.groupBy("cluster").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "cluster").select("model_name", "cluster", "size")
