@@ -69,7 +69,7 @@ class _Lines(HTMLParser):
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
             if value and name in ("class", "id", "role") and not _LAYOUT.search(value):
-                value = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()
+                value = f"{value} {re.sub(r'(?<=[a-z])(?=[A-Z])', '-', value)}".lower()  # sideBar, topMenu
                 if _MARKED.search(value) or self.articles == 0 and _HEADER.search(value):
                     return True
         return False

@@ -20,7 +20,7 @@ def word_count(text: Column) -> Column:
 
 def prose_weight(text: Column, size: Column) -> Column:
     """Quality weight in (0, 1]: how near the mean word length is to that of prose."""
-    mean = F.length(text) / F.greatest(size, F.lit(1)) / 6.5
+    mean = F.greatest(F.length(text) / F.greatest(size, F.lit(1)) / 6.5, F.lit(0.05))
     return F.coalesce(F.greatest(F.least(mean, 1 / mean), F.lit(0.05)), F.lit(0.05))
 
 
