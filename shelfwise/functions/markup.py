@@ -8,8 +8,8 @@ off.  This module holds the only Python that runs on executors:
 * :func:`html_records` parses HTML the way a browser builds its tree and
   reads fields of repeated items (product cards, result tiles) with simple
   CSS selectors in the same pass.
-* :func:`html_documents` returns a page as well-formed XML, so that
-  data-driven XPath rules run as Spark ``xpath_string`` expressions.
+* :func:`texts_at_paths` reads the texts at XPath location paths that come as
+  data beside each page.
 * :func:`screen_nodes` parses a UI hierarchy dump with expat and returns its
   elements as an array of structs in document order (``NULL`` when the dump is
   not well-formed), so every screen operator is array/column work in Spark.
@@ -32,10 +32,6 @@ from pyspark.sql.functions import pandas_udf
 
 from shelfwise.session import ship_package
 
-# Separator used when several XPath values travel in one string.  U+FFFF can
-# never occur in XML text, and the serializer below removes it from input.
-FIELD_SEP = "\uffff"
-
 # HTML elements that never have content or an end tag.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
@@ -116,8 +112,14 @@ _TOKEN = re.compile(
     re.S,
 )
 _ATTR = re.compile(r"""([^\t\n\f\r />"'=][^\t\n\f\r />"'=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\t\n\f\r >]+)))?""")
-# Elements whose content is raw text up to their end tag.
-RAW_TEXT = frozenset(("script", "style"))
+# Elements whose content is text up to their end tag; entities are decoded in the last two.
+RAW_TEXT = frozenset(("script", "style", "textarea", "title"))
+DECODED_TEXT = frozenset(("textarea", "title"))
+# Table parts and options that a start tag closes, up to the enclosing element named last.
+SIBLING_CLOSERS = {
+    "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",), "option": ("option",),
+}
+SIBLING_SCOPE = frozenset(("table", "select"))
 
 
 def _parse_attrs(attr_text: str) -> list[tuple[str, str]]:
@@ -138,10 +140,10 @@ class _TreeBuilder:
     """Builds an element tree with the browser's error recovery (a subset).
 
     A regular-expression tokenizer feeds the tree: entities are decoded in
-    text and attribute values; script and style bodies are raw text; void
+    text and attribute values; script, style, textarea and title hold only text; void
     elements never take children; an end tag closes every element opened
     after its match; an end tag without an open match is ignored; ``li``,
-    ``dt``/``dd``, ``p``, ``a`` and headings close their open predecessor as
+    ``dt``/``dd``, ``p``, ``a``, table cells and rows, options and headings close their open predecessor as
     browsers do; whatever is still open at the end closes with its parent.
     A tag cut off by the end of a truncated document is dropped.
     """
@@ -167,6 +169,9 @@ class _TreeBuilder:
             self._close_to("dd", frozenset({"dl"}))
         elif tag == "a":
             self._close_to("a")
+        elif tag in SIBLING_CLOSERS:
+            for sibling in SIBLING_CLOSERS[tag]:
+                self._close_to(sibling, SIBLING_SCOPE | ({"tr"} if tag in ("td", "th") else set()))
         if tag in P_CLOSERS:
             self._close_to("p", frozenset({"button", "table", "td", "th"}))
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
@@ -197,7 +202,8 @@ class _TreeBuilder:
                 if tag in RAW_TEXT:
                     close = re.compile(rf"</{tag}[\t\n\f\r />]", re.I).search(html, end)
                     body_end = close.start() if close else n
-                    self.text(html[end:body_end])
+                    body = html[end:body_end]
+                    self.text(unescape(body) if tag in DECODED_TEXT else body)
                     self._close_to(tag)
                     gt = html.find(">", body_end) if close else -1
                     end = gt + 1 if gt >= 0 else n
@@ -423,15 +429,36 @@ def html_records(html: Column, item_selector: str, fields: dict[str, tuple[str,
     return _records(html)
 
 
-def html_documents(html: Column) -> Column:
-    """Column of the whole page as well-formed XML (NULL for NULL/empty HTML)."""
-    ship_package()
-    return _documents(html)
+def first_texts(html: str | None, paths: list[str | None]) -> list[str | None]:
+    """All text of the first element at each XPath location path; ``None`` if nothing matches.
+
+    Paths may hold ``/``, ``//``, ``*``, positions like ``div[2]`` and
+    predicates on attributes or child text; other XPath fails with a
+    ``SyntaxError``.
+    """
+    xml = document_xml(html)
+    if xml is None:
+        return [None] * len(paths)
+    document = ET.Element("document")
+    document.append(ET.fromstring(xml))
+    found = [document.find("." + path if path.startswith("/") else path) if path else None for path in paths]
+    return [None if element is None else "".join(element.itertext()) for element in found]
 
 
-@pandas_udf(T.StringType())
-def _documents(pages: pd.Series) -> pd.Series:
-    return pages.map(document_xml)
+@pandas_udf(T.StructType([T.StructField(n, T.StringType()) for n in ("first", "second", "third")]))
+def _texts_at_paths(pages: pd.Series, first: pd.Series, second: pd.Series, third: pd.Series) -> pd.DataFrame:
+    rows = [first_texts(page, list(paths)) for page, *paths in zip(pages, first, second, third)]
+    return pd.DataFrame(rows, columns=["first", "second", "third"], dtype="object")
+
+
+def texts_at_paths(html: Column, first: Column, second: Column, third: Column) -> Column:
+    """Struct (first, second, third) of the texts at up to three paths of each page.
+
+    See :func:`first_texts`.  Marked as non-deterministic, so that Spark never
+    parses a page again to evaluate a filter.
+    """
+    ship_package()
+    return _texts_at_paths.asNondeterministic()(html, first, second, third)
 
 
 # --------------------------------------------------------------------------
@@ -479,52 +506,10 @@ def _screen_nodes(xml: pd.Series) -> pd.Series:
 
 
 def screen_nodes(xml: Column) -> Column:
-    """Column of ``array<struct<tag, cls, text, desc, bounds>>`` per dump."""
-    ship_package()
-    return _screen_nodes(xml)
-
-
-# --------------------------------------------------------------------------
-# Several XPath values from one parse
-# --------------------------------------------------------------------------
+    """Column of ``array<struct<tag, cls, text, desc, bounds>>`` per dump.
 
-
-_XPATH_OPS = re.compile(r"//|[/\[\]\(\),=@|<>]|\b(?:and|or|not|div|mod)\b")
-# The JDK's XPath compiler refuses expressions with more than 100 operators;
-# fields are packed into calls that stay well below it.
-_MAX_OPS_PER_CALL = 120
-
-
-def xpath_record(xml: Column, paths: dict[str, str]) -> Column:
-    """Evaluate several XPath node paths over one document.
-
-    Returns a struct with, per name, the string value of the path's first
-    match, or NULL when nothing matches.  Fields are packed into as few
-    ``xpath_string`` calls as the XPath operator limit allows: each call's
-    ``concat`` joins presence flags and values with :data:`FIELD_SEP`.
+    Marked as non-deterministic, so that Spark never parses a dump again to
+    evaluate a filter.
     """
-    groups: list[list[tuple[str, str]]] = [[]]
-    used = 0
-    for name, path in paths.items():
-        cost = len(_XPATH_OPS.findall(path)) + 4
-        if groups[-1] and used + cost > _MAX_OPS_PER_CALL:
-            groups.append([])
-            used = 0
-        groups[-1].append((name, path))
-        used += cost
-    fields = []
-    for group in groups:
-        parts = []
-        for _name, path in group:
-            parts += [f"boolean({path})", f"'{FIELD_SEP}'", f"string({path})", f"'{FIELD_SEP}'"]
-        expr = "concat(" + ", ".join(parts + ["''"]) + ")"
-        packed = F.split(F.xpath_string(xml, F.lit(expr)), FIELD_SEP)
-        for i, (name, _path) in enumerate(group):
-            present = F.get(packed, 2 * i) == F.lit("true")
-            fields.append(F.when(present, F.get(packed, 2 * i + 1)).alias(name))
-    return F.struct(*fields)
-
-
-def has_class(name: str) -> str:
-    """XPath predicate body: the element's class list holds ``name``."""
-    return f"contains(concat(' ', normalize-space(@class), ' '), ' {name} ')"
+    ship_package()
+    return _screen_nodes.asNondeterministic()(xml)

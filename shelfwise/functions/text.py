@@ -47,7 +47,8 @@ def contains_any(c: Column, words: list[str] | tuple[str, ...]) -> Column:
 
 
 def fullmatch(c: Column, pattern: str) -> Column:
-    return c.rlike(f"^(?:{pattern})$")
+    """Whether the whole of ``c`` matches; unlike ``$``, ``\\z`` lets no final newline pass."""
+    return c.rlike(rf"\A(?:{pattern})\z")
 
 
 # Number shapes (ASCII digits only).

@@ -33,18 +33,17 @@ def landed_prices(fields: DataFrame) -> DataFrame:
     )
 
 
-def latest_page_per_row(seller_pages: DataFrame, fields: DataFrame) -> DataFrame:
-    """Fields of each sheet row's latest seller page (latest fetched_at, ties:
-    larger page_id).
+def latest_page_per_row(seller_pages: DataFrame) -> DataFrame:
+    """row_no and page_id of each sheet row's latest seller page (latest
+    fetched_at, ties: larger page_id).
 
     The latest page is chosen among all landed seller pages, so a latest
     page without readable HTML leaves the row without fields (unparsed)
     rather than falling back to an older page.
     """
-    latest = seller_pages.groupBy("row_no").agg(
+    return seller_pages.groupBy("row_no").agg(
         F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")
     )
-    return latest.join(fields.drop("row_no", "fetched_at"), "page_id", "left")
 
 
 def audit_prices(price_list: DataFrame, fields: DataFrame) -> DataFrame:

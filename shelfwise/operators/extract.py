@@ -2,9 +2,8 @@
 
 HTML pages go through :func:`shelfwise.functions.markup.html_records`
 (lenient parse plus CSS field selection, Arrow-batched) for repeated items,
-and through :func:`shelfwise.functions.markup.html_documents` where rules
-written as XPath are evaluated with Spark's ``xpath_string``.  Screen dumps
-go through
+and through :func:`shelfwise.functions.markup.texts_at_paths` where rules are
+XPath location paths.  Screen dumps go through
 :func:`shelfwise.functions.markup.screen_nodes` once; every screen operator
 is array work on the resulting node list, so none of them shuffles.
 
@@ -18,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.markup import html_documents, html_records, screen_nodes, xpath_record
+from shelfwise.functions.markup import html_records, screen_nodes, texts_at_paths
 from shelfwise.functions.text import contains_any, strip
 
 # Default markup of a listing page's product card and its fields: CSS
@@ -49,22 +48,22 @@ TOTAL_WORD = "총"  # total
 DELIVERY_LABELS = ("빠른배달", "새벽도착")
 
 
+PARSE_PARTITIONS = "shelfwise.parsePartitions"
+
+
 def pages_of_kind(web_pages: DataFrame, kind: str) -> DataFrame:
     return web_pages.where(F.col("page_kind") == kind)
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores before Python parsing.
+    """Rows dealt over as many parse tasks as the setting ``shelfwise.parsePartitions`` names.
 
-    Large inputs already arrive in many splits and are left alone (no
-    shuffle of page bodies); a table stored as a few big row groups would
-    otherwise be parsed by a handful of tasks.
+    Unset, documents are parsed in the splits they are read in and are never
+    shuffled.  Set it for tables stored as a few large row groups, which Spark
+    cannot split.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # A few tasks per core even out pages of very different sizes.
-        return df.repartition(cores * 3)
-    return df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 # --------------------------------------------------------------------------
@@ -107,76 +106,45 @@ CARD_COLUMNS = ["page_id", "card_pos", "name", "price_text", "href", "has_img",
 # Seller pages
 # --------------------------------------------------------------------------
 
-MAX_RULES = 1000
-
+def _rule_paths(seller_rules: DataFrame) -> tuple[DataFrame, Column]:
+    """The rules by seller, and the fallback rule (NULL seller) as a scalar; copies count once."""
+    rule = F.min(F.struct("price_path", "shipping_path", "marker_path", "marker_text"))
+    named = seller_rules.where(F.col("seller").isNotNull()).groupBy("seller").agg(rule.alias("rule"))
+    return named, seller_rules.where(F.col("seller").isNull()).agg(rule.alias("rule")).scalar()
 
-def _rule_rows(seller_rules: DataFrame) -> list:
-    rows = seller_rules.dropDuplicates().limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"seller_rules holds more than {MAX_RULES} rules")
-    return rows
 
-
-def seller_field_record(doc: Column, seller: Column, rules: list) -> Column:
-    """struct(rule_kind, price_text, shipping_text) for one seller page.
+def extract_seller_fields(web_pages: DataFrame, price_sheet: DataFrame, seller_rules: DataFrame) -> DataFrame:
+    """Price and shipping text of each seller page, by its seller's rule.
 
     The rule whose seller equals the sheet's seller exactly wins; otherwise the
     fallback rule (NULL seller) applies when the stripped text at its marker
-    path equals its marker text; otherwise the page is unsupported.  Rule
-    paths are constants of the plan, so each page is parsed once.
-    """
-
-    def kinded(kind: str, rec: Column) -> Column:
-        return F.struct(
-            F.lit(kind).alias("rule_kind"),
-            strip(rec["price_text"]).alias("price_text"),
-            strip(rec["shipping_text"]).alias("shipping_text"),
-        )
-
-    unsupported = F.struct(
-        F.lit("unsupported").alias("rule_kind"),
-        F.lit(None).cast("string").alias("price_text"),
-        F.lit(None).cast("string").alias("shipping_text"),
-    )
-    fallback = [r for r in rules if r["seller"] is None]
-    if fallback:
-        fb = fallback[0]
-        paths = {"price_text": fb["price_path"], "shipping_text": fb["shipping_path"]}
-        if fb["marker_path"]:
-            paths["marker"] = fb["marker_path"]
-        rec = xpath_record(doc, paths)
-        if fb["marker_path"]:
-            marker_ok = F.coalesce(strip(rec["marker"]), F.lit("")) == F.lit(fb["marker_text"])
-        else:
-            marker_ok = F.lit(fb["marker_text"] is None)
-        result = F.when(marker_ok, kinded("fallback", rec)).otherwise(unsupported)
-    else:
-        result = unsupported
-    for r in reversed([r for r in rules if r["seller"] is not None]):
-        rec = xpath_record(doc, {"price_text": r["price_path"], "shipping_text": r["shipping_path"]})
-        result = F.when(seller == F.lit(r["seller"]), kinded("seller", rec)).otherwise(result)
-    return result
-
-
-def extract_seller_fields(web_pages: DataFrame, price_sheet: DataFrame, seller_rules: DataFrame) -> DataFrame:
-    """Price and shipping text of each seller page, by its seller's rule.
+    path equals its marker text; otherwise the page is unsupported.  Rules are
+    joined as data, so there may be any number of them, and each page is
+    parsed once for its own paths.
 
     Columns: page_id, row_no, rule_kind, price_text, shipping_text (plus
     fetched_at).  Pages with NULL or empty HTML give no rows.
     """
-    rules = _rule_rows(seller_rules)
-    pages = spread(pages_of_kind(web_pages, "seller").select("page_id", "row_no", "fetched_at", "html"))
-    sheet = price_sheet.select("row_no", "seller")
-    joined = pages.join(sheet, "row_no")
-    doc = html_documents(F.col("html"))
-    with_doc = joined.select("page_id", "row_no", "fetched_at", "seller", doc.alias("doc")).where(
-        F.col("doc").isNotNull()
-    )
-    rec = seller_field_record(F.col("doc"), F.col("seller"), rules)
-    out = with_doc.select("page_id", "row_no", "fetched_at", rec.alias("r")).select(
-        "page_id", "row_no", "r.rule_kind", "r.price_text", "r.shipping_text", "fetched_at"
-    )
-    return out.dropDuplicates(["page_id"])
+    named, fallback = _rule_paths(seller_rules)
+    pages = spread(pages_of_kind(web_pages, "seller").where(F.col("html") != "")
+                   .select("page_id", "row_no", "fetched_at", "html"))
+    ruled = (pages.join(price_sheet.select("row_no", "seller"), "row_no").join(named, "seller", "left")
+             .withColumn("own", F.col("rule").isNotNull())
+             .withColumn("rule", F.coalesce("rule", fallback)))
+    marker = F.when(~F.col("own"), F.col("rule.marker_path"))
+    texts = texts_at_paths(F.col("html"), F.col("rule.price_path"), F.col("rule.shipping_path"), marker)
+    read = ruled.select("page_id", "row_no", "fetched_at", "own", "rule", texts.alias("texts"))
+    marked = F.when(F.col("rule.marker_path").isNull(), F.col("rule").isNotNull() & F.col("rule.marker_text").isNull())
+    marked = marked.otherwise(F.coalesce(strip(F.col("texts.third")), F.lit("")) == F.col("rule.marker_text"))
+    kind = F.when(F.col("own"), "seller").when(marked, "fallback").otherwise("unsupported")
+    out = read.withColumn("rule_kind", kind)
+    supported = F.col("rule_kind") != "unsupported"
+    return out.select(
+        "page_id", "row_no", "rule_kind",
+        F.when(supported, strip(F.col("texts.first"))).alias("price_text"),
+        F.when(supported, strip(F.col("texts.second"))).alias("shipping_text"),
+        "fetched_at",
+    ).dropDuplicates(["page_id"])
 
 
 # --------------------------------------------------------------------------

@@ -93,6 +93,46 @@ def test_seller_rules_and_fallback(spark):
     assert out[5] == ("unsupported", None, None)
 
 
+def nested(path, text):
+    """Markup, made up for the test, in which ``path`` leads to ``text``."""
+    markup = text
+    for step in reversed(path.removeprefix("//").split("/")):
+        tag, _, rest = step.partition("[")
+        if rest.startswith("@id"):
+            markup = f"<div id={rest[4:-1]}>{markup}</div>"
+        else:
+            filler = f"<{tag}>no</{tag}>" * (int(rest[:-1]) - 1 if rest else 0)
+            markup = f"{filler}<{tag}>{markup}</{tag}>"
+    return markup
+
+
+def test_long_positional_paths_and_thousands_of_rules(spark):
+    stores = {
+        "deep": ('//*[@id="content"]/div[2]/div[1]/div[2]/div[6]/div/strong', '//*[@id="side"]/div[2]/dl/dd'),
+        "list": ('//*[@id="box"]/div[3]/div[2]/ul/li[1]/div[2]/span[1]', '//*[@id="top"]/div[2]/div[2]/button'),
+        "sixty": ('//*[@id="a"]' + "/div[2]" * 60, '//*[@id="b"]/span[3]/strong'),
+        None: ('//*[@id="main"]/fieldset/div[1]/div/strong/span[2]', '//*[@id="fee"]/div/div/span'),
+    }
+    marker = '//*[@id="header"]/div/div[1]/a[2]/span'
+    rules = [(s, *paths, None if s else marker, None if s else "Store") for s, paths in stores.items()]
+    rules += [(f"other{i}", "//b", "//i", None, None) for i in range(2000)]
+    sheet = spark.createDataFrame([(i, s or "unknown") for i, s in enumerate(stores)], "row_no long, seller string")
+    bodies = [nested(p, "1,000원") + nested(f, "무료") + nested(marker, " Store ") for p, f in stores.values()]
+    pages = spark.createDataFrame([page(b, i, "seller", i) for i, b in enumerate(bodies)], PAGE_SCHEMA)
+    found = X.extract_seller_fields(pages, sheet, spark.createDataFrame(
+        rules, "seller string, price_path string, shipping_path string, marker_path string, marker_text string"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted(tuple(r)[1:5] for r in found.collect()) == [
+        (i, "seller" if s else "fallback", "1,000원", "무료") for i, s in enumerate(stores)]
+
+
+def test_text_only_elements_and_table_siblings():
+    assert M.select_records(f"<textarea>{CARD}</textarea><title>{CARD}</title>", X.CARD_SELECTOR, X.CARD_FIELDS) == []
+    row = "<table><tr><td>1<td>2<table><tr><td>in</table><tr><th>3<td>4 &amp; 5</table><textarea>a &lt; b</textarea>"
+    assert M.first_texts(row, ["//td[2]", "//tr[2]/td", "//textarea", "//td[3]"]) == ["2in", "4 & 5", "a < b", None]
+    assert M.first_texts("<select><option>x<option>y</select>", ["//option[2]"]) == ["y"]
+
+
 def test_screen_parse_malformed_is_none():
     assert M.parse_screen("<hierarchy><node text='a'") is None
     nodes = M.parse_screen("<hierarchy><node text='a&amp;b' class='c'/></hierarchy>")
