@@ -16,6 +16,7 @@ from shelfwise.operators import audit as A
 from shelfwise.operators import catalog as C
 from shelfwise.operators import extract as X
 from shelfwise.operators import listings as L
+from shelfwise.operators import offers as OF
 from shelfwise.operators import options as O
 from shelfwise.operators import qa as Q
 from shelfwise.operators import sequence as S
@@ -154,6 +155,13 @@ def load_summary(spark, base):
     return Q.load_summary(runs, changes, deliveries)
 
 
+def undelivered_catalog_rows(spark, base):
+    """Catalog rows whose last change the receiving service never got, to be sent again."""
+    outcomes = Q.delivery_outcomes(_t(spark, base, "delivery_log"))
+    changes = C.run_changes(_incoming(spark, base), _t(spark, base, "catalog_snapshot"))
+    return C.undelivered_rows(changes, outcomes.where(F.col("delivery") == "success").select("run_id"))
+
+
 def catalog_price_history(spark, base):
     """Versioned price history per model over the sync runs."""
     return C.price_history(_incoming(spark, base))
@@ -259,6 +267,16 @@ def price_gap_vs_catalog(spark, base):
     return A.price_gap_vs_catalog(_audited(spark, base), _t(spark, base, "price_sheet"), _t(spark, base, "catalog_snapshot"))
 
 
+def link_titles_to_models(spark, base):
+    """The catalog model that each price-sheet title names."""
+    return OF.link_titles_to_models(_t(spark, base, "price_sheet"), _t(spark, base, "catalog_snapshot"))
+
+
+def best_offers(spark, base):
+    """Cheapest seller offer of every catalog model, shipping included, and what it saves."""
+    return OF.best_offers(_t(spark, base, "catalog_snapshot"), _audited(spark, base), link_titles_to_models(spark, base))
+
+
 # --------------------------------------------------------------------------
 # Option sheet and option screens
 # --------------------------------------------------------------------------
@@ -328,6 +346,16 @@ def option_price_changes(spark, base):
     return O.option_price_changes(_sheet(spark, base))
 
 
+def daily_price_index(spark, base):
+    """Chained daily price index of the option sheet."""
+    return O.daily_price_index(_sheet(spark, base))
+
+
+def discount_claims(spark, base, days: int = 30):
+    """Claimed discounts against the lowest price of the ``days`` days before."""
+    return O.discount_claims(_sheet(spark, base), days)
+
+
 def option_price_quantiles_approx(spark, base):
     """Approximate median and 90th percentile of option prices per day."""
     return O.option_price_quantiles(_sheet(spark, base))

@@ -180,8 +180,9 @@ def run_changes(incoming: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     Each run's own winner per name replaces the snapshot row, so the value a
     run is compared with is the previous run's value for that name, or the
-    snapshot's before the first run.  Columns: model_name, run_id, change
-    ('new', 'changed' or NULL).  One window per model name; no run loop.
+    snapshot's before the first run.  Columns: model_name, run_id, the run's
+    values and change ('new', 'changed' or NULL).  One window per model name;
+    no run loop.
     """
     runs = per_run_rows(incoming).select("model_name", "run_id", *VALUE_COLUMNS)
     snap = snapshot.select(*CATALOG_COLUMNS, F.lit(True).alias("in_snapshot"))
@@ -198,10 +199,22 @@ def run_changes(incoming: DataFrame, snapshot: DataFrame) -> DataFrame:
     is_new = F.col("first_run") & F.col("in_snapshot").isNull()
     differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"prev_{c}")) for c in VALUE_COLUMNS])
     return with_prev.select(
-        "model_name", "run_id", F.when(is_new, "new").when(differs, "changed").alias("change")
+        *CATALOG_COLUMNS, "run_id", F.when(is_new, "new").when(differs, "changed").alias("change")
     )
 
 
+def undelivered_rows(changes: DataFrame, delivered_runs: DataFrame) -> DataFrame:
+    """Models whose last change came from a run that was never delivered, as that run left them.
+
+    ``changes`` comes from :func:`run_changes`; ``delivered_runs`` has one
+    row (run_id) per run that was posted successfully.
+    """
+    last = changes.where(F.col("change").isNotNull()).groupBy("model_name").agg(
+        F.max_by(F.struct("run_id", *VALUE_COLUMNS), "run_id").alias("last"))
+    return last.select("model_name", "last.*").join(delivered_runs, "run_id", "left_anti").select(
+        "model_name", "run_id", *VALUE_COLUMNS)
+
+
 def price_history(incoming: DataFrame) -> DataFrame:
     """Versions of each model's price text over the runs that saw it.
 

@@ -112,6 +112,14 @@ def sheet_price(c: Column) -> Column:
     return ascii_digits_number(c)
 
 
+def option_days(sheet: DataFrame) -> DataFrame:
+    """product_name, option_key, obs_date and option_price: each option once a day, by its lowest row_no."""
+    named = drop_blank_names(sheet).withColumn("option_key", F.coalesce(F.col("option_name"), F.lit("")))
+    return named.groupBy("product_name", "option_key", "obs_date").agg(
+        F.min_by("option_price", "row_no").alias("option_price")
+    )
+
+
 def option_price_changes(sheet: DataFrame) -> DataFrame:
     """Day-over-day option price changes across the whole history.
 
@@ -119,10 +127,7 @@ def option_price_changes(sheet: DataFrame) -> DataFrame:
     day is compared with the latest earlier one.  change: up, down, same, or
     NULL when either price is unreadable.
     """
-    named = drop_blank_names(sheet).withColumn("option_key", F.coalesce(F.col("option_name"), F.lit("")))
-    days = named.groupBy("product_name", "option_key", "obs_date").agg(
-        F.min_by("option_price", "row_no").alias("option_price")
-    )
+    days = option_days(sheet)
     w = Window.partitionBy("product_name", "option_key").orderBy("obs_date")
     price = sheet_price(F.col("option_price"))
     with_prev = days.select(
@@ -142,6 +147,62 @@ def option_price_changes(sheet: DataFrame) -> DataFrame:
     )
 
 
+def daily_price_index(sheet: DataFrame) -> DataFrame:
+    """Chained price index over the options priced on a day and on the sheet's preceding day.
+
+    matched: options with a price above 0 on both days; relative: the
+    geometric mean of their price ratios, NULL without any; price_index: 100
+    on the first day, then moved by each day's relative.  The chain runs over
+    one row per day.
+    """
+    calendar = drop_blank_names(sheet).select("obs_date").distinct()
+    by_day = Window.orderBy("obs_date")
+    calendar = calendar.select("obs_date", F.lag("obs_date").over(by_day).alias("day_before"))
+    by_option = Window.partitionBy("product_name", "option_key").orderBy("obs_date")
+    priced = option_days(sheet).withColumn("price", sheet_price(F.col("option_price"))).where(F.col("price") > 0)
+    steps = priced.select(
+        "obs_date", F.lag("obs_date").over(by_option).alias("day_before"),
+        F.log(F.col("price") / F.lag("price").over(by_option)).alias("step"),
+    ).where(F.col("day_before").isNotNull())
+    # Steps over the same two days are reduced before they meet the calendar.
+    moves = steps.groupBy("obs_date", "day_before").agg(F.count("*").alias("matched"), F.avg("step").alias("move"))
+    days = calendar.join(moves, ["obs_date", "day_before"], "left")
+    upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "obs_date", F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"), F.exp("move").alias("relative"),
+        (100 * F.exp(F.coalesce(F.sum("move").over(upto), F.lit(0.0)))).alias("price_index"),
+    )
+
+
+def discount_claims(sheet: DataFrame, days: int = 30) -> DataFrame:
+    """Rows that claim a discount, against the option's lowest price in the ``days`` days before.
+
+    A sold-out marker before the option name does not make it another option.
+    verdict: real (cheaper than ever in that time), not_lower or no_history.
+    Prices are reduced to one per option and day before the window, which so
+    holds at most one row per day.
+    """
+    if days < 1:
+        raise ValueError("days must be positive")
+    option = F.regexp_replace(F.coalesce("option_name", F.lit("")), r"(?U)\A\(품절\)\s*", "")
+    priced = drop_blank_names(sheet).select(
+        "row_no", "obs_date", "product_name", "option_name", option.alias("option_key"),
+        sheet_price(F.col("list_price")).alias("list_price"), sheet_price(F.col("option_price")).alias("option_price"),
+    ).where(F.col("option_price").isNotNull())
+    key = ["product_name", "option_key", "obs_date"]
+    before = Window.partitionBy(*key[:2]).orderBy(F.unix_date("obs_date")).rangeBetween(-days, -1)
+    lows = priced.groupBy(*key).agg(F.min("option_price").alias("low")).select(
+        *key, F.min("low").over(before).alias("prior_low"))
+    claims = priced.where(F.col("list_price") > F.col("option_price")).join(lows, key)
+    verdict = (
+        F.when(F.col("prior_low").isNull(), "no_history")
+        .when(F.col("option_price") < F.col("prior_low"), "real")
+        .otherwise("not_lower")
+    )
+    return claims.select("row_no", "obs_date", "product_name", "option_name", "list_price", "option_price",
+                         "prior_low", verdict.alias("verdict"))
+
+
 def option_price_quantiles(sheet: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of readable option prices per day.
 

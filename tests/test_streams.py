@@ -5,9 +5,11 @@ import os
 from pyspark.sql import functions as F
 
 from shelfwise import jobs
+from shelfwise.operators.listings import restock_alerts
 from shelfwise.operators.options import first_rows_by_content
 from shelfwise.streaming.catalog_stream import current_catalog, start_catalog_stream
 from shelfwise.streaming.page_counts import read_page_counts, start_page_counts
+from shelfwise.streaming.restock_alerts import read_restock_alerts, start_restock_alerts
 from shelfwise.streaming.sheet_dedupe import read_kept_rows, start_sheet_dedupe
 from shelfwise.tables import load
 from conftest import data_dir
@@ -67,3 +69,29 @@ def test_sheet_dedupe_stream_equals_batch(spark, tmp_dir):
     got = sorted(map(repr, (tuple(r) for r in read_kept_rows(spark, f"{tmp_dir}/kept", sheet.schema).collect())))
     want = sorted(map(repr, (tuple(r) for r in first_rows_by_content(sheet).collect())))
     assert got == want
+
+
+def test_restock_alerts_stream_equals_batch_and_resumes(spark, tmp_dir):
+    base = data_dir("sf0.01")
+    screens = load(spark, base, "app_screens").withColumn("us", F.unix_micros(F.col("captured_at").cast("timestamp")))
+    titles = load(spark, base, "search_titles")
+    landing = land(screens, tmp_dir, "us", 4)
+    held_back = [n for n in sorted(os.listdir(landing)) if n.startswith("0000")]
+    waiting = f"{tmp_dir}/waiting"
+    os.makedirs(waiting)
+    for name in held_back:  # the first screens land last, after a stop
+        os.rename(f"{landing}/{name}", f"{waiting}/{name}")
+
+    def run():
+        start_restock_alerts(spark, landing, screens.schema, titles, f"{tmp_dir}/hits", f"{tmp_dir}/ckpt",
+                             files_per_batch=2).awaitTermination()
+
+    run()
+    for name in held_back:
+        os.rename(f"{waiting}/{name}", f"{landing}/{name}")
+        os.utime(f"{landing}/{name}")
+    run()
+    hits = jobs.match_search_hits(spark, base).where("button_text IS NOT NULL").join(
+        screens.select("screen_id", "captured_at"), "screen_id")
+    want = sorted(map(tuple, restock_alerts(hits).collect()))
+    assert want and sorted(map(tuple, read_restock_alerts(spark, f"{tmp_dir}/hits").collect())) == want
