@@ -1,7 +1,9 @@
 """Toxicity scores: a linear classifier over character n-grams.
 
-Features are the presence of hashed character n-grams, each scaled by its
-naive Bayes log-count ratio; logistic regression weighs the scaled features.
+Features are the rates of hashed character n-grams in a text, each scaled by
+its naive Bayes log-count ratio; logistic regression weighs the scaled
+features.  Rates tell apart texts that repeat an n-gram from those where it
+turns up by chance.
 """
 
 from __future__ import annotations
@@ -15,13 +17,25 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.ngrams import character_buckets, code_points
 
-SIZES = (3, 4, 5)
+SIZES = (4, 5, 6)
 BITS = 20
 #: Labelled documents of each class to train on, at most.
 SAMPLE_PER_CLASS = 3000
 #: N-grams seen in fewer sample documents, or whose log-count ratio is nearer to zero, are no features.
-_MIN_DOCUMENTS, _MIN_RATIO = 3, 1.0
-_STEPS, _RATE, _PENALTY = 100, 0.02, 1e-4
+_MIN_DOCUMENTS, _MIN_RATIO = 5, 1.5
+#: Characters added to every text's length, so that one n-gram in a short text weighs little.
+_CONTEXT = 500
+_STEPS, _RATE, _PENALTY = 300, 0.02, 1e-3
+
+
+def _buckets(text: str) -> np.ndarray:
+    grams = character_buckets(code_points(text.lower()), SIZES, BITS)
+    return np.concatenate(grams) if grams else np.empty(0, np.uint32)
+
+
+def _per_thousand(text: str) -> float:
+    """What one n-gram adds to its rate per thousand characters of ``text``."""
+    return 1000 / (_CONTEXT + len(text))
 
 
 @dataclass
@@ -33,8 +47,8 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         """Probability that ``text`` is toxic; a null text counts as empty."""
-        hits = [b[self.weights[b] != 0] for b in character_buckets(code_points((text or "").lower()), SIZES, BITS)]
-        total = self.intercept + (float(self.weights[np.unique(np.concatenate(hits))].sum()) if hits else 0.0)
+        text = text or ""
+        total = self.intercept + _per_thousand(text) * float(self.weights[_buckets(text)].sum(dtype=np.float64))
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
@@ -44,19 +58,22 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     size = 1 << BITS
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(size, np.float32), 500.0 if y.sum() else -500.0)
-    rows = []
-    counts = np.zeros((2, size))
+    rows, rates = [], []
+    counts, documents = np.zeros((2, size)), np.zeros(size)
     for text, label in zip(texts, labels):
-        grams = character_buckets(code_points(text.lower()), SIZES, BITS)
-        rows.append(np.unique(np.concatenate(grams)) if grams else np.empty(0, np.uint32))
-        counts[label, rows[-1]] += 1
+        buckets, times = np.unique(_buckets(text), return_counts=True)
+        rows.append(buckets)
+        rates.append(times * _per_thousand(text))
+        counts[label, buckets] += rates[-1]
+        documents[buckets] += 1
     positives = y.sum()
     ratio = (np.log((counts[1] + 1) / (positives + 2)) - np.log((counts[0] + 1) / (len(y) - positives + 2)))
-    ratio[(counts.sum(axis=0) < _MIN_DOCUMENTS) | (np.abs(ratio) < _MIN_RATIO)] = 0
+    ratio[(documents < _MIN_DOCUMENTS) | (np.abs(ratio) < _MIN_RATIO)] = 0
+    rates = np.concatenate([rate[ratio[r] != 0] for r, rate in zip(rows, rates)])
     rows = [r[ratio[r] != 0] for r in rows]
     used, feature = np.unique(np.concatenate(rows), return_inverse=True)
     doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    scaled = ratio[used][feature]
+    scaled = ratio[used][feature] * rates
 
     # Logistic regression by Adam steps over the whole sample; the last parameter is the intercept.
     beta = np.zeros(len(used) + 1)
