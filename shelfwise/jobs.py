@@ -102,7 +102,8 @@ def catalog_sync(spark, base, jdbc: CS.JdbcTarget | None = None):
 
     Runs the full sync: the delta is upserted into the relational products
     table ``jdbc`` (when given) first, then the snapshot is published as a
-    new version named by the latest sync run, and rejected cards are logged.
+    new version named by the latest sync run, rejected cards are logged and
+    the run is reported.
     """
     folder = run_dir(spark, "catalog_sync")
     web_pages = _t(spark, base, "web_pages")
@@ -110,7 +111,7 @@ def catalog_sync(spark, base, jdbc: CS.JdbcTarget | None = None):
     version = _latest_run(web_pages)
     result = CS.run_catalog_sync(
         web_pages, snapshot, publish_root=f"{folder}/snapshot", version=version, jdbc=jdbc,
-        reject_log=f"{folder}/rejected_cards",
+        reject_log=f"{folder}/rejected_cards", run_report=f"{folder}/runs",
     )
     return result.catalog
 
@@ -264,7 +265,7 @@ def audit_status_by_seller(spark, base):
 
 def price_gap_vs_catalog(spark, base):
     """Landed seller price against the catalog price of the same model."""
-    return A.price_gap_vs_catalog(_audited(spark, base), _t(spark, base, "price_sheet"), _t(spark, base, "catalog_snapshot"))
+    return A.price_gap_vs_catalog(_audited(spark, base), _t(spark, base, "catalog_snapshot"))
 
 
 def link_titles_to_models(spark, base):

@@ -139,11 +139,9 @@ def audit_status_by_seller(audit: DataFrame) -> DataFrame:
     return audit.groupBy("seller", "status").agg(F.count("*").alias("rows"))
 
 
-def price_gap_vs_catalog(audit: DataFrame, price_list: DataFrame, snapshot: DataFrame) -> DataFrame:
+def price_gap_vs_catalog(audit: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Landed price against the catalog price of the model with the sheet title."""
-    titled = audit.where(F.col("landed_price").isNotNull()).select("row_no", "landed_price").join(
-        price_list.select("row_no", "title"), "row_no"
-    )
+    titled = audit.where(F.col("landed_price").isNotNull()).select("row_no", "title", "landed_price")
     snap = snapshot.select(F.col("model_name"), parse_won(F.col("price_text")).alias("catalog_price"))
     j = titled.join(snap, titled["title"] == snap["model_name"])
     return j.select(
