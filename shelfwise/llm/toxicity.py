@@ -38,6 +38,12 @@ def _per_thousand(text: str) -> float:
     return 1000 / (_CONTEXT + len(text))
 
 
+def _rates(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-gram buckets of ``text`` and their rates."""
+    buckets, times = np.unique(_buckets(text), return_counts=True)
+    return buckets, times * _per_thousand(text)
+
+
 @dataclass
 class ToxicityModel:
     """One weight per n-gram bucket (ratio times coefficient) and the intercept."""
@@ -58,22 +64,27 @@ def train(texts: list[str], labels: list[int]) -> ToxicityModel:
     size = 1 << BITS
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(size, np.float32), 500.0 if y.sum() else -500.0)
-    rows, rates = [], []
     counts, documents = np.zeros((2, size)), np.zeros(size)
     for text, label in zip(texts, labels):
-        buckets, times = np.unique(_buckets(text), return_counts=True)
-        rows.append(buckets)
-        rates.append(times * _per_thousand(text))
-        counts[label, buckets] += rates[-1]
+        buckets, rates = _rates(text)
+        counts[label, buckets] += rates
         documents[buckets] += 1
     positives = y.sum()
     ratio = (np.log((counts[1] + 1) / (positives + 2)) - np.log((counts[0] + 1) / (len(y) - positives + 2)))
     ratio[(documents < _MIN_DOCUMENTS) | (np.abs(ratio) < _MIN_RATIO)] = 0
-    rates = np.concatenate([rate[ratio[r] != 0] for r, rate in zip(rows, rates)])
-    rows = [r[ratio[r] != 0] for r in rows]
-    used, feature = np.unique(np.concatenate(rows), return_inverse=True)
-    doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    scaled = ratio[used][feature] * rates
+    # Texts are read again rather than kept as n-grams, few of which are features.
+    used = np.flatnonzero(ratio)
+    place = np.zeros(size, np.int64)
+    place[used] = np.arange(len(used))
+    features, values = [], []
+    for text in texts:
+        buckets, rates = _rates(text)
+        known = ratio[buckets] != 0
+        features.append(place[buckets[known]])
+        values.append(rates[known] * ratio[buckets[known]])
+    doc = np.repeat(np.arange(len(texts)), [len(f) for f in features])
+    feature, scaled = np.concatenate(features), np.concatenate(values)
+    del features, values
 
     # Logistic regression by Adam steps over the whole sample; the last parameter is the intercept.
     beta = np.zeros(len(used) + 1)
