@@ -12,20 +12,36 @@ from pyspark.sql import functions as F
 
 #: Elements whose text is never part of an article.
 _NEVER = frozenset("head title script style noscript template nav footer aside form button select textarea "
-                   "svg math iframe object audio video canvas dialog menu".split())
-#: Words in class, id and role that mark menus, adverts, notices, comments and the like.
+                   "svg iframe object audio video canvas dialog menu annotation annotation-xml".split())
+#: Words in class, id and role of parts that hold prose, but not the article's.
+_BESIDE = re.compile(
+    r"(?<![a-z])(?:ads?|advert\w*|adsense|captcha|comments|commentlist|complementary|consent|contentinfo|disqus|"
+    r"cookies?[-_]?(?:alert|banner|bar|box|law|message|modal|notice|overlay|popup)|footer|gdpr|modal|newsletter|"
+    r"popup|promos?|promoted|replies|sidebars?|signup|sponsor\w*|subscribe)(?![a-z])")
+#: Words of menus, notices and the like, which also turn up in articles: the text-to-tag ratio decides.
 _MARKED = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|captcha|comments?|commentlist|consent|contentinfo|"
-    r"cookies?|disqus|footer|gdpr|login|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|overlay|"
-    r"pager|pagination|popup|promos?|promoted|related|replies|respond|share|sharing|sidebars?|signup|"
-    r"skip|social|sponsor\w*|subscribe|toolbar|widgets?|complementary|alert|search)(?![a-z])")
-_HEADER = re.compile(r"(?<![a-z])(?:header|banner|topbar)(?![a-z])")
+    r"(?<![a-z])(?:alert|banner|breadcrumbs?|comment|cookies?|login|masthead|menus?|nav|navbar|navigation|notices?|"
+    r"overlay|pager|pagination|related|respond|search|share|sharing|skip|social|toolbar|widgets?)(?![a-z])")
+_HEADER = re.compile(r"(?<![a-z])(?:header|topbar)(?![a-z])")
 _LAYOUT = re.compile(r"(?<![a-z])(?:has|with|no|without)[-_]")
+#: Names that tell an article's subject or state, not what the element is.
+_SUBJECT = re.compile(
+    r"(?<!\S)(?:(?:author|cat|category|format|keyword|post_tag|series|status|subject|tag|tax|taxonomy|term|topic)[-_]\S+|"
+    r"comments?[-_](?:allowed|closed|disabled|enabled|off|on|open))(?!\S)", re.IGNORECASE)
+#: Unlinked characters per tag, headings aside, from which text counts as prose.
+_PROSE = 50
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _REGION = frozenset("html body div main article section center td".split())
 _HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt "
                     "ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements of formulas, which are part of their line and say nothing about its ratio.
+_MATH = frozenset("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms "
+                  "mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics annotation annotation-xml".split())
+_WITHIN_LINE = _INLINE | _MATH
+#: Elements that are no containers; the last ones are left out by a doubtful word only if all their text is linked.
+_KEPT = _WITHIN_LINE | _HEADING | {"html", "body", "main", "article", "pre"}
+_PARAGRAPH = frozenset("p blockquote li dt dd figure figcaption caption tr th".split())
 #: An element of these is closed by the next one beside it.
 _CLOSES = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -37,7 +53,9 @@ class _Lines(HTMLParser):
     """Collects the lines of a page: the text between two block boundaries.
 
     A line knows its tags, how much of it is linked, its element and whether
-    that is a heading.  Elements form a tree by ``parent``.
+    that is a heading.  Elements form a tree by ``parent``.  ``marked`` has
+    the elements whose names suggest that they are not part of the article,
+    and whether those names leave it to the text-to-tag ratio.
     """
 
     def __init__(self):
@@ -48,6 +66,7 @@ class _Lines(HTMLParser):
         self.links, self.articles = 0, 0
         self.text, self.tags, self.linked = [], 1, 0
         self.lines = []
+        self.marked = {}
 
     def updatepos(self, i, j):
         return j  # line numbers are not needed
@@ -65,14 +84,20 @@ class _Lines(HTMLParser):
             return self.articles == 0
         if tag in ("html", "body", "main"):
             return False
+        return any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
+    def _mark(self, tag, attrs):
+        if tag in _KEPT:
+            return
         for name, value in attrs:
-            if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
             if value and name in ("class", "id", "role") and not _LAYOUT.search(value):
+                value = _SUBJECT.sub("", value)
                 value = f"{value} {re.sub(r'(?<=[a-z])(?=[A-Z])', '-', value)}".lower()  # sideBar, topMenu
+                if _BESIDE.search(value):
+                    self.marked[self.open[-1]] = False
+                    return
                 if _MARKED.search(value) or self.articles == 0 and _HEADER.search(value):
-                    return True
-        return False
+                    self.marked[self.open[-1]] = True
 
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
@@ -83,7 +108,7 @@ class _Lines(HTMLParser):
             return
         if tag in _INLINE and self.skipped is None and not attrs:
             self.tags += 1
-        elif tag not in _INLINE:
+        elif tag not in _WITHIN_LINE:
             closes = _CLOSES.get(tag)
             if closes and self.tag[self.open[-1]] in closes:
                 self._close(len(self.open) - 1)
@@ -99,10 +124,12 @@ class _Lines(HTMLParser):
                 self.articles += 1
             if (attrs or tag in _NEVER or tag == "header") and self._left_out(tag, attrs):
                 self.skipped = len(self.open) - 1
+            elif attrs:
+                self._mark(tag, attrs)
 
     def _close(self, depth):
         """Closes all open elements from ``depth`` on."""
-        if self.skipped is None and any(self.tag[e] not in _INLINE for e in self.open[depth:]):
+        if self.skipped is None and any(self.tag[e] not in _WITHIN_LINE for e in self.open[depth:]):
             self._end_line()
         for element in self.open[depth:]:
             if self.skipped is None:
@@ -117,7 +144,7 @@ class _Lines(HTMLParser):
             if self.tag[self.open[depth]] == tag:
                 self._close(depth)
                 return
-            if tag in _INLINE and self.tag[self.open[depth]] not in _INLINE:
+            if tag in _WITHIN_LINE and self.tag[self.open[depth]] not in _WITHIN_LINE:
                 return  # an inline end tag closes nothing outside its block
         self.tags += 1
 
@@ -141,17 +168,58 @@ def _events(html: str) -> _Lines:
     return parser
 
 
+def _article_lines(page: _Lines) -> list[tuple[str, int, int, int]]:
+    """The page's lines outside the marked elements that are not part of the article.
+
+    An element of doubtful name goes if its text is no prose and less than
+    half of the page's; one that names other prose goes unless the page's main
+    heading or ``main`` element lies in it.
+    """
+    if not page.marked:
+        return page.lines
+    unlinked, tags, total = dict.fromkeys(page.marked, 0), dict.fromkeys(page.marked, 0), 0
+    for text, count, linked, element in page.lines:
+        size = max(0, len(text) - linked)
+        count = 0 if page.tag[element] in _HEADING else count
+        total += size
+        while element >= 0:
+            if element in unlinked:
+                unlinked[element] += size
+                tags[element] += count
+            element = page.parent[element]
+    around = set()
+    for element, tag in enumerate(page.tag):
+        while tag in ("h1", "main") and element >= 0:
+            around.add(element)
+            element = page.parent[element]
+
+    def goes(element: int) -> bool:
+        if not page.marked[element]:
+            return element not in around
+        least = 1 if page.tag[element] in _PARAGRAPH else _PROSE * tags[element]
+        return unlinked[element] < least and 2 * unlinked[element] <= total
+
+    gone = {e for e in page.marked if goes(e)}
+
+    def stays(element: int) -> bool:
+        while element >= 0 and element not in gone:
+            element = page.parent[element]
+        return element < 0
+
+    return [line for line in page.lines if stays(line[3])]
+
+
 def main_text(html: str | None) -> str:
     """Text of the page's article, its blocks joined by one space; empty if there is none.
 
-    Menus, adverts, forms and the like are known by their elements and by
-    class, id and role.  Over the remaining lines the ratio of unlinked text to
+    Menus, adverts, forms and the like are known by their elements, and by
+    class, id and role together with their own text.  Over the remaining lines the ratio of unlinked text to
     tags is smoothed with a Gaussian; lines at or above its standard deviation
     are content.  The region that holds nine tenths of the content is the
     article, and all its lines are kept, short ones too.
     """
     page = _events(html or "")
-    lines = page.lines
+    lines = _article_lines(page)
     if not lines:
         return ""
     ratio = np.array([max(0, len(text) - linked) / tags for text, tags, linked, _ in lines])

@@ -20,6 +20,18 @@ PAGES = {
     "scripts": (f"<script>var a='</p><p>{LONG}'</script><style>p{{}}</style><main><p>{LONG}</p>"
                 f"<form><p>{LONG}</p></form></main>", LONG),
     "unclosed": (f"<body class=has-sidebar><div class=ad>Buy</div><article><p><b>{LONG}<br><p>End.", f"{LONG} End."),
+    "subject in the class": (f"<article class='post category-cookies comments-open'><p>{LONG}</p></article>", LONG),
+    "subject of a container": (f"<div class='post tag-search comments-open'><p>{LONG}</p><p>So.</p></div>", f"{LONG} So."),
+    "heading with an id": (f"<article><h2 id='related-work'>Related work</h2><p>{LONG}</p></article>",
+                           f"Related work {LONG}"),
+    "code comments": (f"<article><p>{LONG}</p><pre><span class='token comment'># one</span>\nf(x) "
+                      f"<i class=hljs-comment># two</i></pre></article>", f"{LONG} # one f(x) # two"),
+    "formula": (f"<article><p>{LONG} So <math><semantics><mrow><mi>a</mi><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup>"
+                f"</mrow><annotation>a=b^2</annotation></semantics></math> holds.</p></article>", f"{LONG} So a=b2 holds."),
+    "prose under a doubtful name": (
+        f"<article><p>{LONG}</p><section id=related-work><h3>Others</h3><p>{LONG}</p></section><p class=notice>Short.</p>"
+        f"<div class='related'>{MENU}</div><div class=cookie-notice>{LONG}</div></article>", f"{LONG} Others {LONG} Short."),
+    "layout around the article": (f"<div class='sidebar-right'><h1>Title</h1><p>{LONG}</p></div>", f"Title {LONG}"),
     "declaration": (f"<![if IE]><p>{LONG}</p>", None),
     "no markup": ("just  text", "just text"),
     "empty": ("", ""),
