@@ -215,8 +215,8 @@ def main_text(html: str | None) -> str:
     Menus, adverts, forms and the like are known by their elements, and by
     class, id and role together with their own text.  Over the remaining lines the ratio of unlinked text to
     tags is smoothed with a Gaussian; lines at or above its standard deviation
-    are content.  The region that holds nine tenths of the content is the
-    article, and all its lines are kept, short ones too.
+    are content.  Every region that holds content belongs to the article, with
+    its short lines, those between such regions and the headings beside them.
     """
     page = _events(html or "")
     lines = _article_lines(page)
@@ -226,32 +226,43 @@ def main_text(html: str | None) -> str:
     smooth = np.convolve(np.pad(ratio, 2, mode="edge"), _KERNEL, "valid")
     content = smooth >= smooth.std()
 
-    weight, short = {}, {}
-    total = 0.0
-    for (text, _, linked, element), inside in zip(lines, content.tolist()):
-        size = len(text) - min(linked, len(text)) if inside else 0
-        total += size
-        other = not inside and page.tag[element] not in _HEADING
-        while element >= 0:
-            weight[element] = weight.get(element, 0) + size
-            short[element] = short.get(element, 0) + other
+    # Beside long lines the smoothed ratio of a short one is high as well: alone it makes no region.
+    alone = ratio >= min(smooth.std(), _PROSE)
+    found = np.flatnonzero(content & alone & (ratio > 0))
+    if not len(found):
+        found = np.flatnonzero(content)
+
+    regions, declared = set(), set()
+    for element in {lines[i][3] for i in found.tolist()}:
+        while page.tag[element] not in _REGION:
             element = page.parent[element]
-    region = max((e for e in weight if page.tag[e] in _REGION and weight[e] >= 0.9 * total), default=0)
-    # Grow over headings and content beside it, and to the whole article around it.
-    above = page.parent[region]
-    while above >= 0:
-        if page.tag[above] in ("article", "main") or short[above] == short[region]:
-            region = above
-        above = page.parent[above]
-
-    def within(element: int) -> bool:
-        while element > region:
+        regions.add(element)
+        while element >= 0:  # the whole article around it
+            if page.tag[element] in ("article", "main"):
+                declared.add(element)
             element = page.parent[element]
-        return element == region
+    regions |= declared
 
-    semantic = page.tag[region] in ("article", "main")
-    return " ".join(text for text, _, linked, element in lines if within(element)
-                    and (semantic or linked < len(text) or page.tag[element] != "li"))
+    def within(element: int, some: set[int]) -> bool:
+        while element >= 0 and element not in some:
+            element = page.parent[element]
+        return element >= 0
+
+    kept = [within(line[3], regions) for line in lines]
+    first, last = kept.index(True), len(kept) - kept[::-1].index(True)
+    for i in range(first, last):
+        kept[i] = kept[i] or lines[i][2] < len(lines[i][0])
+    # Headings beside the article: those in an element whose other lines are all kept.
+    holds, lacks = set(), set()
+    for (_, _, _, element), inside in zip(lines, kept):
+        around = holds if inside else lacks if page.tag[element] not in _HEADING else None
+        while around is not None and element >= 0 and element not in around:
+            around.add(element)
+            element = page.parent[element]
+    whole = holds - lacks
+    return " ".join(text for (text, _, linked, element), inside in zip(lines, kept)
+                    if (inside or page.tag[element] in _HEADING and within(element, whole))
+                    and (linked < len(text) or page.tag[element] != "li" or within(element, declared)))
 
 
 def extract(html: Column) -> Column:

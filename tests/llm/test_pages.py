@@ -32,6 +32,12 @@ PAGES = {
         f"<article><p>{LONG}</p><section id=related-work><h3>Others</h3><p>{LONG}</p></section><p class=notice>Short.</p>"
         f"<div class='related'>{MENU}</div><div class=cookie-notice>{LONG}</div></article>", f"{LONG} Others {LONG} Short."),
     "layout around the article": (f"<div class='sidebar-right'><h1>Title</h1><p>{LONG}</p></div>", f"Title {LONG}"),
+    "article in sibling parts": (
+        f"<div><a href='/'>Home</a></div><div><h1>Title</h1>{f'<p>{LONG * 4}</p>' * 22}</div><div>Between.</div>"
+        f"<div><h2>Last</h2><p>One.</p><p>{LONG * 4}</p><p>Two.</p><p>Three.</p></div><div>2020</div>",
+        f"Title {f'{LONG * 4} ' * 22}Between. Last One. {LONG * 4} Two. Three."),
+    "two articles": (f"<article>{f'<p>{LONG}</p>' * 30}</article><article><h2>Next</h2><p>{LONG}</p><p>So.</p></article>",
+                     f"{f'{LONG} ' * 30}Next {LONG} So."),
     "declaration": (f"<![if IE]><p>{LONG}</p>", None),
     "no markup": ("just  text", "just text"),
     "empty": ("", ""),
