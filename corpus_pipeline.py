@@ -7,7 +7,7 @@ the next stage's docs; so a stage lost with its executors starts from a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import jobs
@@ -34,15 +34,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document of smallest id of every near-duplicate class.
+    """The first document of every near-duplicate class.
 
-    Of rows that share an id one stays; rows without id cannot be named and go.
+    Rows are told apart by a number of their own, not by id, so ids may be
+    missing or used again.  The numbered rows are written once, since a
+    second reading of ``docs`` could number them differently.
     """
     ship_package(spark)
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    same_id = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    kept = docs.join(first, "doc_id", "left_semi").select(F.struct("*").alias("doc"), "doc_id", "text")
-    return kept.select("doc", same_id.alias("n")).where("n = 1").select("doc.*")
+    path = run_dir(spark, "numbered")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    classes = near_duplicates(rows.select("row", F.col("doc.text").alias("text")), id_col="row")
+    return rows.join(classes.where("row = component_id").select("row"), "row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The corpus pipeline on a whole small table and on odd rows."""
 
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -18,6 +19,17 @@ def test_stages_take_effect(spark):
     assert sizes[0] > sizes[1] > sizes[2] > sizes[3] > 0
 
 
+def test_every_class_keeps_one_document_whatever_its_ids(spark):
+    """Texts and ids made up for the test: ids are missing or shared by different texts."""
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcdef"]
+    ids = [None, None, 1, 1, 1, 2]
+    rows = [*zip(ids, texts), (None, texts[2]), (0, texts[3]), (2, texts[5]), (2, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("kept"))
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["text"] for r in kept.collect()) == texts
+
+
 def test_run_packs_and_empty_tables_pass(spark):
     base = data_dir("sf0.001")
     packed = corpus_pipeline.run(spark, base)
