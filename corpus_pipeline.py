@@ -27,9 +27,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that the toxicity classifier does not flag."""
+    """Documents that the toxicity classifier does not flag.
+
+    It learns from the stored documents: many toxic ones are of low quality
+    and no longer among ``docs``.
+    """
     ship_package(spark)
-    model = jobs.toxicity_model(docs, load(spark, base, "labels"))
+    model = jobs.toxicity_model(load(spark, base, "documents"), load(spark, base, "labels"))
     return docs.where(toxicity(model, F.col("text")) < jobs.THRESHOLD)
 
 

@@ -15,7 +15,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
                     folds: int, held_out: int) -> tuple[list[str], list[int]]:
     """Texts and 0/1 labels of at most ``per_class`` documents of each label.
 
-    Only ids outside the fold ``held_out`` are used.  Ids are taken in the
+    Only ids outside the fold ``held_out`` that have a text are used.  Ids are taken in the
     order of a hash, so the sample is spread over the table and the same on
     every run.  An id labelled more than once has its largest label; rows
     without id, label or text are skipped.  At most 2 * ``per_class`` whole
@@ -24,12 +24,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
              .where(fold("doc_id", folds) != held_out)
              .groupBy("doc_id").agg(F.max(label).alias("label")))
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
+    known = known.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     order = F.xxhash64("doc_id")
     chosen = None
     for value in (0, 1):
         part = known.where(F.col("label") == value).orderBy(order, "doc_id").limit(per_class)
         chosen = part if chosen is None else chosen.unionByName(part)
-    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text")
     found = (texts.join(F.broadcast(chosen), "doc_id")  # at most 2 * per_class ids
              .groupBy("doc_id").agg(F.min("text").alias("text"), F.first("label").alias("label"))
              .collect())

@@ -55,6 +55,13 @@ def test_sample_is_bounded_and_leaves_the_held_out_fold(spark, tables):
     assert not held & set(texts)
 
 
+def test_labels_without_documents_leave_no_gaps(tables):
+    docs, labels = tables
+    some = docs.where("doc_id % 3 = 0")
+    texts, marks = labelled_sample(some, labels, "toxic", 20, 4, 2)
+    assert marks.count(0) == marks.count(1) == 20
+
+
 def test_one_known_label_or_none():
     assert toxicity.train([], []).score("anything") < 0.01 < 0.99 < quality.train([], []).score(None)
     assert toxicity.train(["a b"], [1]).score("") > 0.99 and quality.train(["a b"], [0]).score("") < 0.01

@@ -4,6 +4,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfwise.llm.samples import fold
 
 
 def test_stages_take_effect(spark):
@@ -19,6 +20,13 @@ def test_stages_take_effect(spark):
     assert sizes[0] > sizes[1] > sizes[2] > sizes[3] > 0
 
 
+def test_toxic_documents_are_known_without_labelled_ones(spark):
+    base = data_dir("sf0.01")
+    toxic = spark.read.parquet(f"{base}/labels.parquet").where("toxic = 1")
+    held_out = spark.read.parquet(f"{base}/documents.parquet").join(toxic, "doc_id", "left_semi").where(fold("doc_id", 4) == 2)
+    assert corpus_pipeline.drop_toxic(spark, held_out, base).count() <= held_out.count() / 2
+
+
 def test_every_class_keeps_one_document_whatever_its_ids(spark):
     """Texts and ids made up for the test: ids are missing or shared by different texts."""
     texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcdef"]
