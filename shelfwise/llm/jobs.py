@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import main_text, quality, toxicity
+from shelfwise.llm import main_text, quality, toxicity, whitening
 from shelfwise.llm.mixing import copies, mixture, prose_weight, sampling_key, word_count
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.packing import pack
@@ -123,3 +123,26 @@ def judged_urls(spark: SparkSession, base: str) -> DataFrame:
                                                 canonical_path(url).alias("path"))
     return parts.withColumn("judged", judge(URL_RULES, F.col("host"), F.col("path"))).select(
         "page_id", "host", "path", "judged.rule", "judged.verdict")
+
+
+def whitened_embeddings(spark: SparkSession, base: str, components: int = 8) -> DataFrame:
+    """Every embedding's coordinates along the first principal directions, scaled to unit variance.
+
+    One row per embedding and component, with how far the embedding lies from
+    the mean, the share of all variance that the component explains, and how
+    far the whitened vectors' covariance is from the identity.
+    """
+    vectors = whitening.whole_vectors(_table(spark, base, "embeddings").select("vec_id", "embedding"), "embedding")
+    vectors = reliable_checkpoint(vectors.select("vec_id", "vector"))
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+                                         "explained double, identity_error double")
+    rows = reliable_checkpoint(whitening.whiten(vectors, model, components))
+    error = whitening.identity_error(rows, min(components, len(model.sums)))
+    total = float(model.variances.sum())
+    shares = F.array(*(F.lit(float(v) / total if total else None) for v in model.variances[:components]))
+    return rows.select("vec_id", F.posexplode("whitened").alias("at", "whitened"), "deviation").select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(shares, F.col("at")).cast("double").alias("explained"), F.lit(error).cast("double").alias("identity_error"))

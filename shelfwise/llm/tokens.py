@@ -5,17 +5,22 @@ from __future__ import annotations
 import base64
 import functools
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Splits a text into the pieces that byte-pair merges stay within.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: White space of the pattern, in runs that its look-ahead can't handle (it gives up at a million characters).
+_LONG_RUN = re.compile("[\t-\r\x85 \xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 #: Id put after every document.
 SEPARATOR = 0
 
@@ -26,20 +31,35 @@ def default_ranks() -> str:
 
 
 @functools.cache
-def encoder(ranks_file: str) -> tiktoken.Encoding:
+def encoder(ranks_file: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     """Encoder for a rank file; the end-of-text string in a text is its special token."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=PATTERN, mergeable_ranks=ranks,
+    return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=pattern, mergeable_ranks=ranks,
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def _parts(text: str) -> Iterator[tuple[str, str]]:
+    """``text`` in parts that can be encoded on their own, each with its pattern.
+
+    A long run of white space is one piece but for its last character, which
+    belongs to what follows.
+    """
+    at = 0
+    for run in _LONG_RUN.finditer(text):
+        start, end = run.span()
+        end -= end < len(text) and not text.startswith(END_OF_TEXT, end)
+        yield text[at:start], PATTERN
+        yield text[start:end], r"[\s\S]+"
+        at = end
+    yield text[at:], PATTERN
+
+
 def encode(text: str | None, ranks_file: str) -> np.ndarray:
     """uint32 ids of the whole text (null: none) and the separator."""
-    found = encoder(ranks_file).encode_to_numpy(text, allowed_special="all") if text else ()
-    ids = np.empty(len(found) + 1, "<u4")
-    ids[:-1], ids[-1] = found, SEPARATOR
-    return ids
+    found = [encoder(ranks_file, pattern).encode_to_numpy(part, allowed_special="all")
+             for part, pattern in _parts(text or "") if part]
+    return np.concatenate([*found, [SEPARATOR]]).astype("<u4")
 
 
 def _shipped(docs: DataFrame, ranks_file: str) -> str:
@@ -48,6 +68,18 @@ def _shipped(docs: DataFrame, ranks_file: str) -> str:
     return os.path.basename(ranks_file)
 
 
+def token_counter(docs: DataFrame, ranks_file: str) -> Callable[[Column], Column]:
+    """A function that gives the encoded length of a text column of ``docs``, separator excluded."""
+    name = _shipped(docs, ranks_file)
+
+    @F.pandas_udf("bigint")
+    def count(texts: pd.Series) -> pd.Series:
+        path = SparkFiles.get(name)
+        return pd.Series([len(encode(t, path)) - 1 for t in texts], dtype="int64")
+
+    return count
+
+
 def token_lengths(docs: DataFrame, ranks_file: str, text_col: str = "text") -> DataFrame:
     """Column ``tokens``: the encoded length of each row's text, separator included."""
     name = _shipped(docs, ranks_file)

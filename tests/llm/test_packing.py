@@ -1,5 +1,6 @@
 """Token pieces, packing and token counts: exact round trips and plain counts."""
 
+import functools
 import os
 import random
 
@@ -22,9 +23,13 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, length string")
 
 
+@functools.cache
+def tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def plain_ids(text):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+    return tokenizer().encode(text or "", add_special_tokens=False).ids + [0]
 
 
 def test_pieces_hold_the_documents_ids(docs):
@@ -82,3 +87,11 @@ def test_context_totals_equal_plain_counts(spark):
 def test_lengths_count_the_separator(docs):
     found = sorted(r["tokens"] for r in tokens.token_lengths(docs, tokens.default_ranks()).collect())
     assert found == sorted(len(plain_ids(t)) for t in [*TEXTS, TEXTS[3], "no id"])
+
+
+def test_long_runs_of_white_space_are_encoded():
+    """Texts made up for the test: runs with nothing, a word or a special token behind them."""
+    for run in (" " * 1_100_000, "\n" * 150_000, "　" * 120_000 + "\n" * 3, "\x1c" * 110_000):
+        for text in (run, f"a b{run}c  d", f"x {run}<|endoftext|> y", f"{run}\x1c{run[:9]}!{run[:100_500]}7"):
+            assert tokens.encode(text, tokens.default_ranks()).tolist() == plain_ids(text)
+    assert len(tokens.encode("\t" * 5_000_000 + "word", tokens.default_ranks())) == 5_000_002
