@@ -26,6 +26,7 @@ from shelfwise.plans import cross_channel_qa as QA
 from shelfwise.plans import listing_inventory as LI
 from shelfwise.plans import option_catalog as OC
 from shelfwise.plans import price_audit as PA
+from shelfwise.plans import run_history as RH
 from shelfwise.session import reliable_checkpoint, run_dir
 from shelfwise.sources import catalog_store as CST
 from shelfwise.sources import sheets as SH
@@ -87,30 +88,36 @@ def union_batches(spark, base):
 
 def catalog_delta(spark, base):
     """Incoming rows new or changed against the snapshot."""
-    return C.catalog_delta(CS.incoming_catalog(_t(spark, base, "web_pages")), _t(spark, base, "catalog_snapshot"))
+    incoming = reliable_checkpoint(CS.incoming_catalog(_t(spark, base, "web_pages")))
+    return C.catalog_delta(incoming, _t(spark, base, "catalog_snapshot"))
 
 
 def merge_upsert(spark, base):
     """The snapshot with the delta merged in by model name."""
     snapshot = _t(spark, base, "catalog_snapshot").select(*C.CATALOG_COLUMNS)
-    delta = C.catalog_delta(CS.incoming_catalog(_t(spark, base, "web_pages")), snapshot)
+    delta = C.catalog_delta(reliable_checkpoint(CS.incoming_catalog(_t(spark, base, "web_pages"))), snapshot)
     return C.merge_upsert(snapshot, delta.drop("change"))
 
 
-def catalog_sync(spark, base, jdbc: CS.JdbcTarget | None = None):
+def catalog_sync(spark, base, jdbc: CS.JdbcTarget | None = None, store: str | None = None, keep: int = 3):
     """Next catalog snapshot with new/changed marks.
 
     Runs the full sync: the delta is upserted into the relational products
     table ``jdbc`` (when given) first, then the snapshot is published as a
-    new version named by the latest sync run, rejected cards are logged and
-    the run is reported.
+    new version, rejected cards are logged and the run is reported.
+
+    ``store`` is the lasting folder of all that.  Its latest version is the
+    snapshot that the next run starts from; the stored table
+    ``catalog_snapshot`` is where the first one does.  The last ``keep``
+    versions stay.  Without ``store`` a run has a folder of its own.
     """
-    folder = run_dir(spark, "catalog_sync")
-    web_pages = _t(spark, base, "web_pages")
+    folder = store or run_dir(spark, "catalog_sync")
+    versions = f"{folder}/snapshot"
     snapshot = _t(spark, base, "catalog_snapshot").select(*C.CATALOG_COLUMNS)
-    version = _latest_run(web_pages)
+    if CST.latest_version(spark, versions) is not None:
+        snapshot = CST.read_latest(spark, versions)
     result = CS.run_catalog_sync(
-        web_pages, snapshot, publish_root=f"{folder}/snapshot", version=version, jdbc=jdbc,
+        _t(spark, base, "web_pages"), snapshot, publish_root=versions, keep=keep, jdbc=jdbc,
         reject_log=f"{folder}/rejected_cards", run_report=f"{folder}/runs",
     )
     return result.catalog
@@ -144,28 +151,52 @@ def dedupe_landed_pages(spark, base):
     return pages.dropDuplicates(["page_id"])
 
 
-def load_summary(spark, base):
-    """Per sync run: rows delivered, nothing-new flag, delivery outcome."""
+def _run_cards(spark, base, store: str | None):
+    """Accepted cards with their runs; with ``store``, only pages that landed since the last call are parsed."""
+    if store is None:
+        return _incoming(spark, base)
+    RH.add_landed_pages(_t(spark, base, "web_pages"), store)
+    return RH.stored_cards(spark, store).read()
+
+
+def load_summary(spark, base, store: str | None = None):
+    """Per sync run: rows delivered, nothing-new flag, delivery outcome.
+
+    ``store`` is a lasting folder for what earlier runs showed.
+    """
     web_pages = _t(spark, base, "web_pages")
     deliveries = _t(spark, base, "delivery_log")
     runs = (
         X.pages_of_kind(web_pages, "listing").select("run_id")
         .unionByName(deliveries.select("run_id")).where(F.col("run_id").isNotNull()).distinct()
     )
-    changes = C.run_changes(_incoming(spark, base), _t(spark, base, "catalog_snapshot"))
+    changes = C.run_changes(_run_cards(spark, base, store), _t(spark, base, "catalog_snapshot"))
     return Q.load_summary(runs, changes, deliveries)
 
 
-def undelivered_catalog_rows(spark, base):
+def undelivered_catalog_rows(spark, base, store: str | None = None):
     """Catalog rows whose last change the receiving service never got, to be sent again."""
     outcomes = Q.delivery_outcomes(_t(spark, base, "delivery_log"))
-    changes = C.run_changes(_incoming(spark, base), _t(spark, base, "catalog_snapshot"))
+    changes = C.run_changes(_run_cards(spark, base, store), _t(spark, base, "catalog_snapshot"))
     return C.undelivered_rows(changes, outcomes.where(F.col("delivery") == "success").select("run_id"))
 
 
-def catalog_price_history(spark, base):
-    """Versioned price history per model over the sync runs."""
-    return C.price_history(_incoming(spark, base))
+def catalog_price_history(spark, base, store: str | None = None):
+    """Versioned price history per model over the sync runs.
+
+    With ``store``, a lasting folder, a call parses only the pages that
+    landed since the last one; a page that lands late is put into its run.
+    """
+    return C.price_history(_run_cards(spark, base, store))
+
+
+def catalog_versions(spark, base, store: str | None = None, keep: int = 3):
+    """The catalog as each of the last ``keep`` sync runs left it, to roll a bad run back.
+
+    ``store`` is a lasting folder; without it the call has one of its own.
+    """
+    return RH.sync_versions(_t(spark, base, "web_pages"), _t(spark, base, "catalog_snapshot"),
+                            store or run_dir(spark, "catalog_versions"), keep)
 
 
 def stale_catalog_models(spark, base, days: int = 14):
@@ -314,9 +345,15 @@ def new_since_yesterday(spark, base, as_of=None):
     return O.new_since_yesterday(_sheet(spark, base), as_of).select("row_no", "obs_date", "product_name")
 
 
-def relisted_products(spark, base, as_of=None):
-    """Day rows of products absent yesterday but seen before."""
-    return O.relisted_products(_sheet(spark, base), as_of).select("row_no", "obs_date", "product_name")
+def relisted_products(spark, base, as_of=None, store: str | None = None):
+    """Day rows of products absent yesterday but seen before.
+
+    ``store`` is a lasting folder for every product's first day; with it, old
+    sheet rows are not read again.
+    """
+    sheet = _sheet(spark, base)
+    seen = SH.seen_products(sheet, store) if store else None
+    return O.relisted_products(sheet, as_of, seen).select("row_no", "obs_date", "product_name")
 
 
 def option_catalog(spark, base, as_of=None):
@@ -484,25 +521,25 @@ def parse_listing_descriptions(spark, base):
 
 def dedupe_listings(spark, base):
     """First sighting of each listing per session."""
-    plan = LI.plan_listing_inventory(_screens(spark, base))
+    plan = LI.plan_listing_inventory(_screens(spark, base), reliable_checkpoint)
     return plan.distinct.select("session_id", "title", "price_text", "has_badge", "screen_no", "pos")
 
 
 def cap_to_declared_total(spark, base):
     """The first N distinct listings per session, N its declared total."""
-    plan = LI.plan_listing_inventory(_screens(spark, base))
+    plan = LI.plan_listing_inventory(_screens(spark, base), reliable_checkpoint)
     return plan.inventory.select("session_id", "seq", "title", "price_text")
 
 
 def collection_progress(spark, base):
     """Collected against declared listings per session."""
-    return LI.plan_listing_inventory(_screens(spark, base)).progress
+    return LI.plan_listing_inventory(_screens(spark, base), reliable_checkpoint).progress
 
 
 def listing_inventory(spark, base):
     """Distinct listings per session; writes the report and the progress table."""
     folder = run_dir(spark, "listing_inventory")
-    plan = LI.plan_listing_inventory(_screens(spark, base))
+    plan = LI.plan_listing_inventory(_screens(spark, base), reliable_checkpoint)
     inventory = reliable_checkpoint(plan.inventory)
     SH.export_listing_report(inventory, f"{folder}/report")
     plan.progress.write.mode("overwrite").parquet(f"{folder}/progress")
@@ -516,7 +553,7 @@ def listing_report_export(spark, base):
 
 def listing_price_spread(spark, base):
     """Listing price spread per category."""
-    return L.listing_price_spread(LI.plan_listing_inventory(_screens(spark, base)).inventory)
+    return L.listing_price_spread(LI.plan_listing_inventory(_screens(spark, base), reliable_checkpoint).inventory)
 
 
 # --------------------------------------------------------------------------

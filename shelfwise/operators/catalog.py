@@ -22,6 +22,8 @@ VALUE_COLUMNS = CATALOG_COLUMNS[1:]
 # Name words that keep a card out of the catalog: used, refurbished, out of stock.
 EXCLUDED_TERMS = ("중고", "리퍼비시", "재고 없음")
 NOT_AVAILABLE = "N/A"
+# Model names up to which a batch of them is broadcast (some 20 MB).
+BROADCAST_NAMES = 200_000
 
 
 # --------------------------------------------------------------------------
@@ -114,15 +116,26 @@ def values_differ(left: str, right: str) -> Column:
     return reduce(lambda a, b: a | b, [~F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in VALUE_COLUMNS])
 
 
+def rows_named_in(catalog: DataFrame, names: DataFrame) -> DataFrame:
+    """``catalog`` cut down to the models of ``names``, before any shuffle if those are few.
+
+    ``names`` is counted first, so it should be a stored or checkpointed table.
+    """
+    wanted = names.select("model_name")
+    few = wanted.limit(BROADCAST_NAMES + 1).count() <= BROADCAST_NAMES
+    return catalog.join(F.broadcast(wanted) if few else wanted, "model_name", "left_semi")
+
+
 def catalog_delta(incoming: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Incoming rows (one per name) that differ from the snapshot on any column.
 
     change is 'new' when the name is absent from the snapshot, else
     'changed'.  The snapshot holds one row per name, so the row with equal
-    name is the only one that could equal the incoming row.
+    name is the only one that could equal the incoming row.  Only snapshot
+    rows of incoming names are compared; ``incoming`` is read twice.
     """
     inc = incoming.select(*CATALOG_COLUMNS).alias("i")
-    snap = snapshot.select(*CATALOG_COLUMNS).alias("s")
+    snap = rows_named_in(snapshot.select(*CATALOG_COLUMNS), incoming).alias("s")
     joined = inc.join(snap, F.col("i.model_name") == F.col("s.model_name"), "left")
     is_new = F.col("s.model_name").isNull()
     return joined.where(is_new | values_differ("i", "s")).select(
@@ -235,35 +248,6 @@ def price_history(incoming: DataFrame) -> DataFrame:
     )
 
 
-def extend_price_history(history: DataFrame, incoming_run: DataFrame) -> DataFrame:
-    """Fold one more run into a price history table (one run's cards).
-
-    The current version of a model is closed when the run shows another
-    price text, and a new version opens; models the run does not show are
-    untouched.  Runs must be folded in run_id order.
-    """
-    run = per_run_rows(incoming_run).select("model_name", "run_id", "price_text")
-    current = history.where(F.col("valid_to_run").isNull())
-    closed = history.where(F.col("valid_to_run").isNotNull())
-    j = current.alias("h").join(run.alias("r"), "model_name", "full_outer")
-    changed = F.col("r.run_id").isNotNull() & (
-        F.col("h.valid_from_run").isNull() | ~F.col("h.price_text").eqNullSafe(F.col("r.price_text"))
-    )
-    still_open = j.where(~changed & F.col("h.valid_from_run").isNotNull()).select(
-        "model_name", F.col("h.valid_from_run").alias("valid_from_run"), F.col("h.price_text").alias("price_text"),
-        F.lit(None).cast("bigint").alias("valid_to_run"),
-    )
-    now_closed = j.where(changed & F.col("h.valid_from_run").isNotNull()).select(
-        "model_name", F.col("h.valid_from_run").alias("valid_from_run"), F.col("h.price_text").alias("price_text"),
-        F.col("r.run_id").alias("valid_to_run"),
-    )
-    opened = j.where(changed).select(
-        "model_name", F.col("r.run_id").alias("valid_from_run"), F.col("r.price_text").alias("price_text"),
-        F.lit(None).cast("bigint").alias("valid_to_run"),
-    )
-    return union_batches(closed.select(*still_open.columns), still_open, now_closed, opened)
-
-
 # --------------------------------------------------------------------------
 # Catalog health
 # --------------------------------------------------------------------------

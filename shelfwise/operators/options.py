@@ -95,15 +95,23 @@ def new_since_yesterday(sheet: DataFrame, as_of=None) -> DataFrame:
     named = drop_blank_names(sheet)
     day = as_of_column(sheet, as_of)
     today = named.where(F.col("obs_date") == day)
-    yesterday = named.where(F.col("obs_date") == F.date_sub(day, 1)).select("product_name")
+    yesterday = named.where(F.col("obs_date") == F.date_sub(day, 1)).select("product_name").distinct()
     return today.join(yesterday, "product_name", "left_anti")
 
 
-def relisted_products(sheet: DataFrame, as_of=None) -> DataFrame:
-    """Rows new since yesterday whose name was seen before yesterday."""
-    named = drop_blank_names(sheet)
-    day = as_of_column(sheet, as_of)
-    earlier = named.where(F.col("obs_date") < F.date_sub(day, 1)).select("product_name")
+def first_days(sheet: DataFrame) -> DataFrame:
+    """product_name and first_day: the earliest day of every named product."""
+    return drop_blank_names(sheet).groupBy("product_name").agg(F.min("obs_date").alias("first_day"))
+
+
+def relisted_products(sheet: DataFrame, as_of=None, first_seen: DataFrame | None = None) -> DataFrame:
+    """Rows new since yesterday whose name was seen before yesterday.
+
+    ``first_seen`` is a kept table of :func:`first_days`; with it, only the
+    rows of two days are read from the sheet.
+    """
+    first_seen = first_seen if first_seen is not None else first_days(sheet)
+    earlier = first_seen.where(F.col("first_day") < F.date_sub(as_of_column(sheet, as_of), 1)).select("product_name")
     return new_since_yesterday(sheet, as_of).join(earlier, "product_name", "left_semi")
 
 

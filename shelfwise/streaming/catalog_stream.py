@@ -1,12 +1,14 @@
 """Catalog sync as a stream of landed listing pages.
 
-Each micro-batch applies the catalog sync to the snapshot left by the
-previous batch.  The snapshot carries, per model, the sighting order of the
-card that set it (fetched_at, page_id, card_pos), so a page that lands late
-never overrides a card fetched later.  Every batch upserts its delta, then
-publishes the snapshot as version ``batch_id``; a replayed batch finds its
-version complete and does nothing, and an empty batch writes nothing.
-Progress over landed files lives in the stream's checkpoint.
+The catalog is kept as a whole copy and the cards that came after it.  Every
+card has its sighting order (fetched_at, page_id, card_pos), and the latest
+sighting of a model counts, so a page that lands late never overrides a card
+fetched later.  A micro-batch writes only its own cards, one row per model;
+reading merges them, and a whole copy is written from time to time.  Every
+batch upserts its delta first and then publishes its cards as step
+``batch_id``: a replayed batch finds its step complete and does nothing, and
+a batch without listing pages writes nothing.  Progress over landed files
+lives in the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -19,65 +21,55 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwise.operators import catalog as C
 from shelfwise.operators.extract import extract_product_cards
 from shelfwise.plans.catalog_sync import JdbcTarget
-from shelfwise.sources.catalog_store import COMPLETE_MARKER, latest_version, version_path
+from shelfwise.session import reliable_checkpoint
+from shelfwise.sources.growing_table import GrowingTable
 from shelfwise.sources.jdbc import upsert_jdbc
-from shelfwise.session import path_exists, reliable_checkpoint
 
-ORDER_FIELDS = [
-    T.StructField("fetched_at", T.TimestampNTZType()),
-    T.StructField("page_id", T.LongType()),
-    T.StructField("card_pos", T.IntegerType()),
-]
-STATE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in C.CATALOG_COLUMNS] + ORDER_FIELDS)
+_SIGHTING = "fetched_at timestamp_ntz, page_id bigint, card_pos int"
+STATE_SCHEMA = "".join(f"{c} string, " for c in C.CATALOG_COLUMNS) + _SIGHTING
 
 
-def read_state(spark: SparkSession, root: str, base_snapshot: DataFrame) -> DataFrame:
-    """The latest complete snapshot version, or the base snapshot (no order yet)."""
-    v = latest_version(spark, root)
-    if v is None:
-        return base_snapshot.select(
-            *C.CATALOG_COLUMNS,
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in ORDER_FIELDS],
-        )
-    return spark.read.schema(STATE_SCHEMA).parquet(version_path(root, v))
+def latest_cards(spark: SparkSession, root: str) -> GrowingTable:
+    """The stream's stored cards, merged to the latest sighting of every model."""
+    return GrowingTable(spark, root, STATE_SCHEMA, C.dedupe_by_key)
 
 
-def merge_batch(state: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per model, the incoming card wins unless the state's card was fetched later.
+def unseen(snapshot: DataFrame) -> DataFrame:
+    """Snapshot rows as cards that any sighting overrides."""
+    empty = [F.lit(None).cast(kind).alias(name) for name, kind in map(str.split, _SIGHTING.split(", "))]
+    return snapshot.select(*C.CATALOG_COLUMNS, *empty)
 
-    Adds ``change`` ('new', 'changed' or NULL) against the state's values.
-    """
-    inc = incoming.select(*C.CATALOG_COLUMNS, "fetched_at", "page_id", "card_pos").alias("i")
-    st = state.alias("s")
-    j = inc.join(st, F.col("i.model_name") == F.col("s.model_name"), "full_outer")
-    order_i = F.struct("i.fetched_at", "i.page_id", "i.card_pos")
-    order_s = F.struct("s.fetched_at", "s.page_id", "s.card_pos")
-    has_i = F.col("i.model_name").isNotNull()
-    has_s = F.col("s.model_name").isNotNull()
-    take_i = has_i & (~has_s | F.col("s.fetched_at").isNull() | (order_i > order_s))
-    cols = [F.when(take_i, F.col(f"i.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-            for c in [*C.CATALOG_COLUMNS, "fetched_at", "page_id", "card_pos"]]
-    differs = C.values_differ("i", "s")
-    change = F.when(take_i & ~has_s, "new").when(take_i & differs, "changed")
-    return j.select(*cols, change.alias("change"))
+
+def batch_delta(state: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Incoming cards (one per model) that are new, or later than the state's card and different from it."""
+    known = C.rows_named_in(state, incoming).alias("s")
+    cards = incoming.alias("i")
+    joined = cards.join(known, F.col("i.model_name") == F.col("s.model_name"), "left")
+    later = F.struct("i.fetched_at", "i.page_id", "i.card_pos") > F.struct("s.fetched_at", "s.page_id", "s.card_pos")
+    wins = F.col("s.model_name").isNull() | later & C.values_differ("i", "s")
+    return joined.where(wins).select(*[F.col(f"i.{c}").alias(c) for c in C.CATALOG_COLUMNS])
 
 
 def sync_batch(pages: DataFrame, batch_id: int, root: str, base_snapshot: DataFrame,
-               jdbc: JdbcTarget | None = None) -> bool:
-    """Apply one landed batch; returns whether a new version was published."""
+               jdbc: JdbcTarget | None = None, compact_after: int = 16) -> bool:
+    """Apply one landed batch; returns whether it was published now."""
     spark = pages.sparkSession
-    target = version_path(root, batch_id)
-    if path_exists(spark, f"{target}/{COMPLETE_MARKER}"):
+    table = latest_cards(spark, root)
+    last = table.last_step()
+    if last is not None and batch_id <= last:
         return False
     listing = pages.where(F.col("page_kind") == "listing")
     if listing.isEmpty():
         return False
-    incoming = C.dedupe_by_key(C.incoming_rows(extract_product_cards(listing, dedupe=False)))
-    merged = reliable_checkpoint(merge_batch(read_state(spark, root, base_snapshot), incoming))
+    if last is None:  # the base snapshot is step -1: state and stream then live in one place
+        table.add(unseen(base_snapshot), -1)
+    incoming = C.dedupe_by_key(C.incoming_rows(extract_product_cards(listing, dedupe=False)).drop("run_id"))
+    incoming = reliable_checkpoint(incoming.select(*unseen(base_snapshot).columns))
     if jdbc is not None:
-        delta = merged.where(F.col("change").isNotNull()).select(*C.CATALOG_COLUMNS)
-        upsert_jdbc(delta, jdbc.url, jdbc.table, "model_name", jdbc.driver, column_types=jdbc.column_types)
-    merged.drop("change").write.mode("overwrite").parquet(target)
+        upsert_jdbc(batch_delta(table.read(), incoming), jdbc.url, jdbc.table, "model_name", jdbc.driver,
+                    column_types=jdbc.column_types)
+    table.add(incoming, batch_id)
+    table.compact(compact_after)
     return True
 
 
@@ -86,9 +78,8 @@ def start_catalog_stream(spark: SparkSession, landing: str, page_schema: T.Struc
                          files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the stream over Parquet files landing in ``landing``.
 
-    ``root`` holds the published snapshot versions and ``checkpoint`` the
-    stream's progress; restarting with the same checkpoint resumes after the
-    last committed batch.
+    ``root`` holds the stored cards and ``checkpoint`` the stream's progress;
+    restarting with the same checkpoint resumes after the last committed batch.
     """
     reader = spark.readStream.schema(page_schema)
     if files_per_batch:
@@ -105,4 +96,5 @@ def start_catalog_stream(spark: SparkSession, landing: str, page_schema: T.Struc
 
 def current_catalog(spark: SparkSession, root: str, base_snapshot: DataFrame) -> DataFrame:
     """The catalog after the last published batch (catalog columns only)."""
-    return read_state(spark, root, base_snapshot).select(*C.CATALOG_COLUMNS)
+    table = latest_cards(spark, root)
+    return (base_snapshot if table.last_step() is None else table.read()).select(*C.CATALOG_COLUMNS)

@@ -1,48 +1,35 @@
 """De-duplicate sheet rows arriving as a stream, keeping each content's first row.
 
-Rows arrive in row_no order.  Each micro-batch is reduced to its lowest
-row_no per content (all columns but row_no, NULL equal to NULL) and
-anti-joined against the contents already kept by earlier batches; the
-survivors are stored as that batch's rows.  The kept rows are the stream's
-state of seen contents; the checkpoint records which files were consumed,
-and a replayed batch rewrites its own folder, so nothing is kept twice.
+The contents seen so far (all columns but row_no, NULL equal to NULL) and
+their lowest row_no are the state of a streaming aggregate, kept in the
+stream's checkpoint.  A micro-batch reads its own rows only and stores the
+contents it touched; a replayed one rewrites its own folder.  Readers take
+the lowest row_no of what is stored.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.operators.options import CONTENT_COLUMNS, SHEET_COLUMNS, first_rows_by_content
+from shelfwise.operators.options import CONTENT_COLUMNS, SHEET_COLUMNS
 from shelfwise.session import path_exists
 
 
-def kept_before(spark: SparkSession, out: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], schema)
-    kept = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(out)
-    return kept.where(F.col("batch_id") < batch_id).select(*SHEET_COLUMNS)
-
-
 def start_sheet_dedupe(spark: SparkSession, landing: str, schema: T.StructType, out: str, checkpoint: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.parquet(landing)
+    firsts = reader.parquet(landing).groupBy(*CONTENT_COLUMNS).agg(
+        F.min("row_no").alias("row_no"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_rows_by_content(batch)
-        seen = kept_before(spark, out, batch_id, schema)
-        same = reduce(lambda a, b: a & b, [firsts[c].eqNullSafe(seen[c]) for c in CONTENT_COLUMNS])
-        new = firsts.join(seen, same, "left_anti")
-        new.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.select(*SHEET_COLUMNS).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = firsts.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -50,4 +37,5 @@ def start_sheet_dedupe(spark: SparkSession, landing: str, schema: T.StructType,
 def read_kept_rows(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, out):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(out).select(*SHEET_COLUMNS)
+    kept = spark.read.schema(schema).parquet(out)
+    return kept.groupBy(*CONTENT_COLUMNS).agg(F.min("row_no").alias("row_no")).select(*SHEET_COLUMNS)
