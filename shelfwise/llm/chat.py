@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.window import Window
 
 from shelfwise.llm.tokens import default_ranks, token_counter
+from shelfwise.session import reliable_checkpoint
 
 START, END, BREAK = "<|im_start|>", "<|im_end|>", "<|br|>"
 #: Tokens of a window; tokens of earlier turns that a window repeats, at most.
@@ -51,7 +52,7 @@ def _turns(conversations: DataFrame, conv_col: str, ranks_file: str) -> DataFram
         F.coalesce(F.floor(F.col("turn") / _TURNS), F.lit((1 << 63) - 1)).alias("block"))
     rows = rows.withColumn("tokens", token_counter(rows, ranks_file)(F.col("text")))
     own = Window.partitionBy("conv", "block").orderBy(F.asc_nulls_last("turn"), "text")
-    rows = rows.withColumn("upto", F.sum("tokens").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+    rows = reliable_checkpoint(rows.withColumn("upto", F.sum("tokens").over(own.rowsBetween(Window.unboundedPreceding, 0))))
     blocks = rows.groupBy("conv", "block").agg(F.max("upto").alias("sum"))
     earlier = Window.partitionBy("conv").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(F.col("conv").alias("_conv"), F.col("block").alias("_block"),

@@ -12,8 +12,8 @@ import numpy as np
 
 #: Links kept per node and direction; candidates they are chosen from.
 LINKS, CANDIDATES = 16, 48
-#: Best nodes that a search keeps at the bottom, and how many nodes it follows at a time.
-BEAM, _STEP = 224, 4
+#: Best nodes that a search keeps at the bottom and above it, and how many nodes it follows at a time.
+BEAM, _ENTRIES, _STEP = 224, 48, 4
 _QUERIES_AT_ONCE = 512
 
 
@@ -61,23 +61,52 @@ def _neighbours(vectors: np.ndarray) -> np.ndarray:
     return table
 
 
+def _islands(table: np.ndarray) -> np.ndarray:
+    """For every node the smallest node that its links lead to, over any number of steps."""
+    least = np.arange(len(table))
+    linked = np.where(table < 0, least[:, None], table)
+    while True:
+        lower = np.minimum(least, least[linked].min(axis=1))
+        np.minimum.at(lower, linked.ravel(), np.repeat(lower, linked.shape[1]))
+        lower = lower[lower]
+        if (lower == least).all():
+            return least
+        least = lower
+
+
 def build(vectors: np.ndarray, seed: int = 0) -> Graph:
-    """Graph over distinct ``vectors``; each layer holds about one in ``LINKS`` of the one below."""
+    """Graph over distinct ``vectors``; each layer holds about one in ``LINKS`` of the one below.
+
+    Groups of close vectors can be islands of a layer, without links to the
+    rest.  The layer above holds a node of every island, so a search can
+    enter all of them.
+    """
     vectors = vectors.astype(np.float32)
     squares = (vectors.astype(np.float64)**2).sum(axis=1)
     extra = np.sqrt(np.maximum(squares.max() - squares, 0)).astype(np.float32)
     vectors = np.column_stack([vectors, extra])
     level = (np.random.default_rng(seed).exponential(size=len(vectors)) / np.log(LINKS)).astype(int)
-    layers = []
-    for height in range(level.max() + 1):
+    layers, height = [], 0
+    while True:
         nodes = np.flatnonzero(level >= height).astype(np.int32)
         table = _neighbours(vectors[nodes])
         layers.append((nodes, np.where(table < 0, -1, nodes[table]).astype(np.int32)))
+        island = _islands(table)
+        if island.any():
+            entered = np.unique(island[level[nodes] > height])
+            missed = np.setdiff1d(island, entered)
+            level[nodes[missed]] = height + 1
+        if height >= level.max():
+            break
+        height += 1
     return Graph(vectors, layers)
 
 
-def _walk(graph: Graph, queries: np.ndarray, entry: np.ndarray, height: int, beam: int) -> np.ndarray:
-    """Best-first search of one layer for all queries at once; returns their best nodes, best first."""
+def _walk(graph: Graph, queries: np.ndarray, entries: np.ndarray, height: int, beam: int) -> np.ndarray:
+    """Best-first search of one layer for all queries at once, from several ``entries`` each (-1: none).
+
+    Returns their best nodes, best first.
+    """
     nodes, table = graph.layers[height]
     place = np.full(len(graph.vectors), -1, np.int32)
     place[nodes] = np.arange(len(nodes))
@@ -86,9 +115,11 @@ def _walk(graph: Graph, queries: np.ndarray, entry: np.ndarray, height: int, bea
     best = np.full((len(queries), beam), -1, np.int32)
     value = np.full((len(queries), beam), -np.inf, np.float32)
     followed = np.ones((len(queries), beam), bool)
-    best[:, 0], followed[:, 0] = entry, False
-    value[:, 0] = np.einsum("qd,qd->q", graph.vectors[entry], queries)
-    stamp[rows, entry] = 1
+    width = min(beam, entries.shape[1])
+    best[:, :width], followed[:, :width] = entries[:, :width], entries[:, :width] < 0
+    value[:, :width] = np.einsum("qed,qd->qe", graph.vectors[best[:, :width]], queries)
+    value[followed] = -np.inf
+    stamp[rows[:, None], best[:, :width]] = 1
     live = rows
     while len(live):
         waiting = np.where(followed[live], -np.inf, value[live])
@@ -126,8 +157,9 @@ def search(graph: Graph, queries: np.ndarray, beam: int = BEAM) -> np.ndarray:
     out = []
     for i in range(0, len(queries), _QUERIES_AT_ONCE):
         part = queries[i:i + _QUERIES_AT_ONCE]
-        entry = np.full(len(part), graph.layers[-1][0][0])
+        top = graph.layers[-1][0][:_ENTRIES]
+        entries = np.repeat(top[None], len(part), axis=0)
         for height in range(len(graph.layers) - 1, 0, -1):
-            entry = _walk(graph, part, entry, height, 1)[:, 0]
-        out.append(_walk(graph, part, entry, 0, beam))
+            entries = _walk(graph, part, entries, height, _ENTRIES)
+        out.append(_walk(graph, part, entries, 0, beam))
     return np.concatenate(out)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Elements whose text is never part of an article.
-_NEVER = frozenset("head title script style noscript template nav footer aside form button select textarea "
+_NEVER = frozenset("head title script style noscript template nav footer aside button select textarea "
                    "svg iframe object audio video canvas dialog menu annotation annotation-xml".split())
 #: Words in class, id and role of parts that hold prose, but not the article's.
 _BESIDE = re.compile(
@@ -22,6 +23,9 @@ _BESIDE = re.compile(
 _MARKED = re.compile(
     r"(?<![a-z])(?:alert|banner|breadcrumbs?|comment|cookies?|login|masthead|menus?|nav|navbar|navigation|notices?|"
     r"overlay|pager|pagination|related|respond|search|share|sharing|skip|social|toolbar|widgets?)(?![a-z])")
+#: Words of ``_BESIDE`` that also mark out an article; beside these names the text-to-tag ratio decides.
+_FEATURED = re.compile(r"(?<![a-z])(?:promos?|promoted|sponsor\w*)(?![a-z])")
+_ARTICLE = re.compile(r"(?<![a-z])(?:article|entry|hentry|post|story)(?![a-z])")
 _HEADER = re.compile(r"(?<![a-z])(?:header|topbar)(?![a-z])")
 _LAYOUT = re.compile(r"(?<![a-z])(?:has|with|no|without)[-_]")
 #: Names that tell an article's subject or state, not what the element is.
@@ -45,6 +49,8 @@ _PARAGRAPH = frozenset("p blockquote li dt dd figure figcaption caption tr th".s
 #: An element of these is closed by the next one beside it.
 _CLOSES = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
            "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: What decides on a marked element.
+_NAMES, _RATIO, _FORM = range(3)
 _KERNEL = np.exp(-0.5 * np.arange(-2, 3)**2)
 _KERNEL /= _KERNEL.sum()
 
@@ -55,13 +61,14 @@ class _Lines(HTMLParser):
     A line knows its tags, how much of it is linked, its element and whether
     that is a heading.  Elements form a tree by ``parent``.  ``marked`` has
     the elements whose names suggest that they are not part of the article,
-    and whether those names leave it to the text-to-tag ratio.
+    and what decides: the names alone, the text-to-tag ratio, or for forms
+    whether the article lies in them.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag = [-1], ["html"]
-        self.open = [0]
+        self.open, self.counts = [0], Counter()
         self.skipped = None  # depth of the outermost element that is left out
         self.links, self.articles = 0, 0
         self.text, self.tags, self.linked = [], 1, 0
@@ -93,11 +100,11 @@ class _Lines(HTMLParser):
             if value and name in ("class", "id", "role") and not _LAYOUT.search(value):
                 value = _SUBJECT.sub("", value)
                 value = f"{value} {re.sub(r'(?<=[a-z])(?=[A-Z])', '-', value)}".lower()  # sideBar, topMenu
-                if _BESIDE.search(value):
-                    self.marked[self.open[-1]] = False
+                if _BESIDE.search(_FEATURED.sub("", value) if _ARTICLE.search(value) else value):
+                    self.marked[self.open[-1]] = _NAMES
                     return
-                if _MARKED.search(value) or self.articles == 0 and _HEADER.search(value):
-                    self.marked[self.open[-1]] = True
+                if _FEATURED.search(value) or _MARKED.search(value) or self.articles == 0 and _HEADER.search(value):
+                    self.marked[self.open[-1]] = _RATIO
 
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
@@ -117,13 +124,16 @@ class _Lines(HTMLParser):
         self.parent.append(self.open[-1])
         self.tag.append(tag)
         self.open.append(len(self.tag) - 1)
+        self.counts[tag] += 1
         if self.skipped is None:
             if tag == "a":
                 self.links += 1
-            elif tag == "article":
+            elif tag in ("article", "main"):
                 self.articles += 1
             if (attrs or tag in _NEVER or tag == "header") and self._left_out(tag, attrs):
                 self.skipped = len(self.open) - 1
+            elif tag == "form":
+                self.marked[self.open[-1]] = _FORM
             elif attrs:
                 self._mark(tag, attrs)
 
@@ -132,15 +142,16 @@ class _Lines(HTMLParser):
         if self.skipped is None and any(self.tag[e] not in _WITHIN_LINE for e in self.open[depth:]):
             self._end_line()
         for element in self.open[depth:]:
+            self.counts[self.tag[element]] -= 1
             if self.skipped is None:
                 self.links -= self.tag[element] == "a"
         del self.open[depth:]
         if self.skipped is not None and depth <= self.skipped:
             self.skipped = None
-            self.links = sum(self.tag[e] == "a" for e in self.open)
+            self.links = self.counts["a"]
 
     def handle_endtag(self, tag):
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if self.counts[tag] else ():
             if self.tag[self.open[depth]] == tag:
                 self._close(depth)
                 return
@@ -168,45 +179,54 @@ def _events(html: str) -> _Lines:
     return parser
 
 
+def _inherited(page: _Lines, own: set[int]) -> list[bool]:
+    """For every element whether it or one around it is among ``own``; parents come before their children."""
+    found = []
+    for element, parent in enumerate(page.parent):
+        found.append(element in own or parent >= 0 and found[parent])
+    return found
+
+
+def _around(page: _Lines, tags: tuple[str, ...]) -> list[bool]:
+    """For every element whether one of ``tags`` is in it, or it is one."""
+    found = [tag in tags for tag in page.tag]
+    for element in range(len(found) - 1, 0, -1):
+        found[page.parent[element]] |= found[element]
+    return found
+
+
 def _article_lines(page: _Lines) -> list[tuple[str, int, int, int]]:
     """The page's lines outside the marked elements that are not part of the article.
 
     An element of doubtful name goes if its text is no prose and less than
     half of the page's; one that names other prose goes unless the page's main
-    heading or ``main`` element lies in it.
+    heading or ``main`` element lies in it.  A form goes unless it holds the
+    article, as where a whole page is one form.
     """
     if not page.marked:
         return page.lines
-    unlinked, tags, total = dict.fromkeys(page.marked, 0), dict.fromkeys(page.marked, 0), 0
+    unlinked, tags, total = [0] * len(page.tag), [0] * len(page.tag), 0
     for text, count, linked, element in page.lines:
         size = max(0, len(text) - linked)
-        count = 0 if page.tag[element] in _HEADING else count
         total += size
-        while element >= 0:
-            if element in unlinked:
-                unlinked[element] += size
-                tags[element] += count
-            element = page.parent[element]
-    around = set()
-    for element, tag in enumerate(page.tag):
-        while tag in ("h1", "main") and element >= 0:
-            around.add(element)
-            element = page.parent[element]
+        unlinked[element] += size
+        tags[element] += 0 if page.tag[element] in _HEADING else count
+    for element in range(len(page.tag) - 1, 0, -1):
+        unlinked[page.parent[element]] += unlinked[element]
+        tags[page.parent[element]] += tags[element]
+    heading, article = _around(page, ("h1", "main")), _around(page, ("h1", "main", "article"))
 
     def goes(element: int) -> bool:
-        if not page.marked[element]:
-            return element not in around
+        if page.marked[element] == _NAMES:
+            return not heading[element]
+        most = 2 * unlinked[element] > total
+        if page.marked[element] == _FORM:
+            return not (most or article[element])
         least = 1 if page.tag[element] in _PARAGRAPH else _PROSE * tags[element]
-        return unlinked[element] < least and 2 * unlinked[element] <= total
+        return unlinked[element] < least and not most
 
-    gone = {e for e in page.marked if goes(e)}
-
-    def stays(element: int) -> bool:
-        while element >= 0 and element not in gone:
-            element = page.parent[element]
-        return element < 0
-
-    return [line for line in page.lines if stays(line[3])]
+    gone = _inherited(page, {e for e in page.marked if goes(e)})
+    return [line for line in page.lines if not gone[line[3]]]
 
 
 def main_text(html: str | None) -> str:
@@ -232,23 +252,20 @@ def main_text(html: str | None) -> str:
     if not len(found):
         found = np.flatnonzero(content)
 
-    regions, declared = set(), set()
+    regions = set()
     for element in {lines[i][3] for i in found.tolist()}:
         while page.tag[element] not in _REGION:
             element = page.parent[element]
         regions.add(element)
-        while element >= 0:  # the whole article around it
-            if page.tag[element] in ("article", "main"):
-                declared.add(element)
-            element = page.parent[element]
-    regions |= declared
-
-    def within(element: int, some: set[int]) -> bool:
-        while element >= 0 and element not in some:
-            element = page.parent[element]
-        return element >= 0
-
-    kept = [within(line[3], regions) for line in lines]
+    holding = [False] * len(page.tag)
+    for element in regions:
+        holding[element] = True
+    for element in range(len(holding) - 1, 0, -1):
+        holding[page.parent[element]] |= holding[element]
+    declared = {e for e, tag in enumerate(page.tag) if holding[e] and tag in ("article", "main")}  # the whole article
+    in_region, in_declared = _inherited(page, regions | declared), _inherited(page, declared)
+
+    kept = [in_region[line[3]] for line in lines]
     first, last = kept.index(True), len(kept) - kept[::-1].index(True)
     for i in range(first, last):
         kept[i] = kept[i] or lines[i][2] < len(lines[i][0])
@@ -259,10 +276,10 @@ def main_text(html: str | None) -> str:
         while around is not None and element >= 0 and element not in around:
             around.add(element)
             element = page.parent[element]
-    whole = holds - lacks
+    whole = _inherited(page, holds - lacks)
     return " ".join(text for (text, _, linked, element), inside in zip(lines, kept)
-                    if (inside or page.tag[element] in _HEADING and within(element, whole))
-                    and (linked < len(text) or page.tag[element] != "li" or within(element, declared)))
+                    if (inside or page.tag[element] in _HEADING and whole[element])
+                    and (linked < len(text) or page.tag[element] != "li" or in_declared[element]))
 
 
 def extract(html: Column) -> Column:

@@ -24,13 +24,13 @@ Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str, nonzero: bool = False) -> DataFrame:
     """Columns ``id`` and ``vector`` of the rows that can take part in a search.
 
-    Null ids, null or empty vectors and vectors with a null or non-finite
-    component are left out, and with ``nonzero`` also zero vectors.  Rows of
+    Null ids, null vectors and vectors with a null or non-finite component
+    are left out, and with ``nonzero`` also empty and zero vectors.  Rows of
     equal id count once, with their smallest vector.
     """
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
-    rows = rows.where(F.col("id").isNotNull() & (F.size("vector") > 0) & ~bad)
+    rows = rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & ~bad)
     if nonzero:
         rows = rows.where(F.exists("vector", lambda x: x != 0))
     return rows.groupBy("id").agg(F.min("vector").alias("vector"))
@@ -40,7 +40,7 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     """Vectors as rows of doubles; shorter ones end in zeros, which no inner product feels."""
     vectors = vectors.combine_chunks()
     sizes = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(sizes), sizes.max(initial=0)))
+    out = np.zeros((len(sizes), sizes.max(initial=1)))
     out[np.arange(out.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
     return out
 
@@ -64,10 +64,10 @@ def search(vectors: DataFrame, is_query: Column, k: int, build: Callable[[np.nda
     ``vectors`` comes from :func:`usable_vectors`; a row is no candidate of
     its own, and ties go to the smaller id.  Rows are dealt by a hash of
     their id over shards of bounded size; ``build`` makes the index of a
-    shard once, and it is checkpointed.  Queries are packed into blocks, and
-    each pair of a shard and a block is one unit of work, so neither side has
-    to fit in a task.  Only k rows per query and shard are shuffled to be
-    merged.
+    shard once.  Queries are packed into blocks and sent to every shard,
+    where they follow the index and are answered block by block: an index is
+    moved once, however many queries there are, and neither side has to fit
+    in a task.  Only k rows per query and shard are shuffled to be merged.
     """
     vectors = reliable_checkpoint(vectors)
     queries = vectors.where(is_query)
@@ -75,25 +75,26 @@ def search(vectors: DataFrame, is_query: Column, k: int, build: Callable[[np.nda
     blocks = max(1, -(-queries.count() // BLOCK_ROWS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, index = None, None
         for batch in batches:
-            for shard, block in zip(batch.column(0), batch.column(1)):
-                ids, index = pickle.loads(shard.as_py())
-                query_ids, rows = pickle.loads(block.as_py())
+            for block, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if block < 0:
+                    ids, index = pickle.loads(data.as_py())
+                    continue
+                query_ids, rows = pickle.loads(data.as_py())
                 query, row, score = find(index, rows, k + 1)
                 other = query_ids[query] != ids[row]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(query_ids[query][other]), pa.array(ids[row][other]), pa.array(score[other])],
                     ["query_id", "vec_id", "score"])
 
-    def spread(name: str, parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias(name)
-
-    indexed = reliable_checkpoint(_packed(vectors, "shard", shards, lambda ids, m: (ids, build(m))))
+    indexed = _packed(vectors, "shard", shards, lambda ids, m: (ids, build(m)))
+    indexed = indexed.select("shard", F.lit(-1).cast("long").alias("block"), F.col("shard_data").alias("data"))
     asked = _packed(queries, "block", blocks, lambda ids, m: (ids, m))
-    work = indexed.select("*", spread("block", blocks)).join(asked.select("*", spread("shard", shards)),
-                                                             ["shard", "block"])
-    found = work.select("shard_data", "block_data").mapInArrow(
-        run, f"query_id bigint, vec_id bigint, score {score_type}")
+    asked = asked.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"), "block",
+                         F.col("block_data").alias("data"))
+    work = indexed.unionByName(asked).repartition(shards, "shard").sortWithinPartitions("shard", "block")
+    found = work.select("block", "data").mapInArrow(run, f"query_id bigint, vec_id bigint, score {score_type}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -65,3 +65,36 @@ def test_heavier_documents_come_first(spark):
     keys = ids.select(F.avg(mixing.sampling_key(F.col("id"), F.lit(1.0))), F.avg(mixing.sampling_key(F.col("id"), F.lit(0.25))))
     light, heavy = keys.first()
     assert abs(light - 1) < 0.05 and abs(heavy - 4) < 0.2  # exponential keys have mean 1 / weight
+
+
+def test_selection_equals_a_plain_sort_and_prefix_sum(spark):
+    """Whole epochs, then documents by key while they fit, then the largest one that fills the gap."""
+    rng = random.Random(11)
+    rows = [(i, rng.choice("abbbbc"), " ".join(["word"] * rng.randrange(0, 30))) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    docs = docs.withColumn("size", mixing.word_count(F.col("text")))
+    weight = mixing.prose_weight(F.col("text"), F.col("size"))
+    docs = docs.select("doc_id", "source", "size", mixing.sampling_key(F.col("doc_id"), weight).alias("key"))
+    given = docs.collect()
+    got = {r["doc_id"]: r["copies"] for r in mixing.copies(docs, mixing.mixture(docs, reliable_checkpoint)).collect()}
+    sizes = {s: sum(r["size"] for r in given if r["source"] == s) for s in "abc"}
+    for source, target in plain_targets(sizes).items():
+        own = sorted((r for r in given if r["source"] == source), key=lambda r: r["key"])
+        epochs = int(target // sizes[source])
+        rest, more = target - epochs * sizes[source], set()
+        for r in own:
+            if r["size"] > rest:
+                break
+            more.add(r["doc_id"])
+            rest -= r["size"]
+        fill = max(((r["size"], r["key"], r["doc_id"]) for r in own if r["doc_id"] not in more and 0 < r["size"] <= rest),
+                   default=None)
+        more |= {fill[2]} if fill else set()
+        assert {r["doc_id"]: got[r["doc_id"]] for r in own} == {r["doc_id"]: epochs + (r["doc_id"] in more) for r in own}
+
+
+def test_prose_weighs_more_than_lists_and_repeats(spark):
+    texts = ["The quick brown fox jumps over the lazy dog today.", "1 2 3 4 5 6 7 8 9 10 11 12 13 14", "same line here\n" * 20, "", None, " "]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    weights = [r[0] for r in rows.select(mixing.prose_weight(F.col("text"), mixing.word_count(F.col("text")))).collect()]
+    assert 0.5 < weights[0] <= 1 and max(weights[1:3]) < 0.2 and weights[3:] == [0.05] * 3

@@ -1,6 +1,7 @@
 """Main text of made-up pages, and URL rules against plain string tests."""
 
 import random
+import time
 from urllib.parse import quote
 
 import pytest
@@ -38,6 +39,17 @@ PAGES = {
         f"Title {f'{LONG * 4} ' * 22}Between. Last One. {LONG * 4} Two. Three."),
     "two articles": (f"<article>{f'<p>{LONG}</p>' * 30}</article><article><h2>Next</h2><p>{LONG}</p><p>So.</p></article>",
                      f"{f'{LONG} ' * 30}Next {LONG} So."),
+    "one form around the page": (
+        f"<form id=aspnetForm><ul class=menu><li><a href='/'>Home</a></ul><div><h2>Title</h2><p>{LONG}</p><p>{LONG}</p></div>"
+        f"<form class=search><label>Search</label></form></form>", f"Title {LONG} {LONG}"),
+    "article in a form": (f"<form><div class=menu>{MENU * 9}</div><article><p>{LONG}</p></article></form><div>{LONG}</div>",
+                          f"{LONG} {LONG}"),
+    "comment form": (f"<div><h2>Title</h2><p>{LONG}</p></div><form><p>{LONG[:80]}</p><textarea></textarea></form>",
+                     f"Title {LONG}"),
+    "featured article": (f"<div class='post promoted'><h2>Title</h2><p>{LONG}</p></div><div class=promoted>{LONG}</div>",
+                         f"Title {LONG}"),
+    "header of the main part": (f"<header>Site</header><main><header><h1>Title</h1></header><p>{LONG}</p></main>",
+                                f"Title {LONG}"),
     "declaration": (f"<![if IE]><p>{LONG}</p>", None),
     "no markup": ("just  text", "just text"),
     "empty": ("", ""),
@@ -53,6 +65,13 @@ def test_main_text(name):
     assert got == want if want is not None else LONG in got
 
 
+def test_deep_nesting_takes_no_square_time():
+    for page in ("<div>" * 100_000, "<div class=menu>" * 100_000, "<div>x" * 100_000 + "</p>" * 100_000):
+        start = time.monotonic()
+        main_text.main_text(page + LONG)
+        assert time.monotonic() - start < 20
+
+
 def test_long_articles_are_kept_whole(spark):
     words = [f"w{i}" for i in range(60_000)]
     page = "<article>" + "".join(f"<p>{' '.join(words[i:i + 40])}</p>" for i in range(0, 60_000, 40)) + "</article>"

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.llm import sorted_lists, vector_search
+from shelfwise.llm import graph, sorted_lists, vector_search
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,7 @@ def test_exact_top_equals_all_products(table, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK_ROWS", 20)
     usable = vector_search.usable_vectors(table, "vec_id", "embedding")
     whole = {r["id"]: np.floor(64 * np.array(r["vector"])) for r in usable.collect()}
-    assert len(whole) == 902 and 2002 in whole and 2006 in whole
+    assert len(whole) == 903 and {2001, 2002, 2006} <= whole.keys()
     found = {}
     for r in vector_search.exact_top(usable, F.col("id") % 20 == 0, 20).orderBy("query_id", "rank").collect():
         found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
@@ -69,3 +69,20 @@ def test_lists_stop_early_on_sparse_vectors():
         all_scores = rows @ query
         order = np.lexsort((np.arange(len(rows)), -all_scores))[:10]
         assert best.tolist() == order.tolist() and scores.tolist() == all_scores[order].tolist()
+
+
+@pytest.mark.parametrize("groups, size, noise", [(320, 50, 0.08), (270, 59, 0.05), (40, 400, 0.05)])
+def test_graph_finds_neighbours_in_groups(groups, size, noise):
+    """Groups of close vectors have few links between them; made up for the test."""
+    rng = np.random.default_rng(groups)
+
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    rows = unit(np.repeat(unit(rng.normal(size=(groups, 64))), size, axis=0) + noise * rng.normal(size=(groups * size, 64)))
+    asked = rng.choice(len(rows), 100, replace=False)
+    scores = rows[asked] @ rows.T
+    best = np.argsort(-scores, axis=1)[:, :20]
+    found = graph.search(graph.build(rows), rows[asked])[:, :20]
+    assert np.mean([len(np.intersect1d(a, b)) / 20 for a, b in zip(best, found)]) >= 0.95
+
