@@ -445,17 +445,33 @@ def first_texts(html: str | None, paths: list[str | None]) -> list[str | None]:
     return [None if element is None else "".join(element.itertext()) for element in found]
 
 
-@pandas_udf(T.StructType([T.StructField(n, T.StringType()) for n in ("first", "second", "third")]))
+_QUOTED = re.compile("'[^']*'|\"[^\"]*\"")
+
+
+def _texts_or_unreadable(html: str | None, paths: list[str | None]) -> list:
+    """:func:`first_texts` and whether a path could not be read."""
+    try:
+        if any("|" in _QUOTED.sub("", path) for path in paths if path):
+            raise SyntaxError("unions of paths are not supported")
+        return [*first_texts(html, paths), False]
+    except (SyntaxError, KeyError, TypeError, StopIteration):  # raised for XPath beyond the standard library's subset
+        return [None, None, None, True]
+
+
+@pandas_udf(T.StructType([*(T.StructField(n, T.StringType()) for n in ("first", "second", "third")),
+                          T.StructField("unreadable", T.BooleanType())]))
 def _texts_at_paths(pages: pd.Series, first: pd.Series, second: pd.Series, third: pd.Series) -> pd.DataFrame:
-    rows = [first_texts(page, list(paths)) for page, *paths in zip(pages, first, second, third)]
-    return pd.DataFrame(rows, columns=["first", "second", "third"], dtype="object")
+    rows = [_texts_or_unreadable(page, list(paths)) for page, *paths in zip(pages, first, second, third)]
+    return pd.DataFrame(rows, columns=["first", "second", "third", "unreadable"], dtype="object")
 
 
 def texts_at_paths(html: Column, first: Column, second: Column, third: Column) -> Column:
-    """Struct (first, second, third) of the texts at up to three paths of each page.
+    """Struct (first, second, third) of the texts at up to three paths of each page, and ``unreadable``.
 
-    See :func:`first_texts`.  Marked as non-deterministic, so that Spark never
-    parses a page again to evaluate a filter.
+    See :func:`first_texts`.  A page with a path that can't be read has no
+    texts and is marked; the others are not affected.  Marked as
+    non-deterministic, so that Spark never parses a page again to evaluate a
+    filter.
     """
     ship_package()
     return _texts_at_paths.asNondeterministic()(html, first, second, third)

@@ -199,6 +199,12 @@ def catalog_versions(spark, base, store: str | None = None, keep: int = 3):
                             store or run_dir(spark, "catalog_versions"), keep)
 
 
+def crawl_yield(spark, base):
+    """New and changed catalog rows per fetch of every listing address."""
+    return C.crawl_yield(C.incoming_rows(_cards(spark, base)), X.pages_of_kind(_t(spark, base, "web_pages"), "listing"),
+                         _t(spark, base, "catalog_snapshot"))
+
+
 def stale_catalog_models(spark, base, days: int = 14):
     """Snapshot models not seen on any listing page in the last ``days`` days."""
     web_pages = _t(spark, base, "web_pages")

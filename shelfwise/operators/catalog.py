@@ -248,6 +248,34 @@ def price_history(incoming: DataFrame) -> DataFrame:
     )
 
 
+def crawl_yield(cards: DataFrame, listing_pages: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """New and changed catalog rows that each listing address brings per fetched page.
+
+    ``cards`` are incoming rows of every landed page once.  A card is compared
+    with what was last known of its model: the card before it in sighting
+    order, or the snapshot's row.  That is looked up within each day first and
+    then between days, so the cards of a model shown everywhere are not
+    ordered in one task.
+    """
+    cards = cards.select("model_name", F.to_date("fetched_at").alias("day"), sighting_order().alias("seen"), "page_id",
+                         F.struct(*VALUE_COLUMNS).alias("values"))
+    days = cards.groupBy("model_name", "day").agg(F.max_by("values", "seen").alias("last"))
+    known = snapshot.select("model_name", F.struct(*VALUE_COLUMNS).alias("stored"))
+    yesterday = F.lag("last").over(Window.partitionBy("model_name").orderBy("day"))
+    days = days.withColumn("earlier", yesterday).join(known, "model_name", "left").select(
+        "model_name", "day", F.coalesce("earlier", "stored").alias("earlier"))
+    within = F.lag("values").over(Window.partitionBy("model_name", "day").orderBy("seen"))
+    compared = cards.withColumn("before", within).join(days, ["model_name", "day"]).withColumn(
+        "before", F.coalesce("before", "earlier"))
+    pages = listing_pages.select("page_id", "url").distinct()
+    found = compared.join(pages, "page_id").groupBy("url").agg(
+        F.count("*").alias("cards"), F.count_if(F.col("before").isNull()).alias("new_rows"),
+        F.count_if(~F.col("before").eqNullSafe(F.col("values")) & F.col("before").isNotNull()).alias("changed_rows"))
+    counts = pages.groupBy("url").agg(F.count("*").alias("pages")).join(found, "url", "left").fillna(0)
+    return counts.select("url", "pages", "cards", "new_rows", "changed_rows",
+                         ((F.col("new_rows") + F.col("changed_rows")) / F.col("pages")).alias("rows_per_page"))
+
+
 # --------------------------------------------------------------------------
 # Catalog health
 # --------------------------------------------------------------------------

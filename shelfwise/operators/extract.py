@@ -113,7 +113,8 @@ def _rule_paths(seller_rules: DataFrame) -> tuple[DataFrame, Column]:
     return named, seller_rules.where(F.col("seller").isNull()).agg(rule.alias("rule")).scalar()
 
 
-def extract_seller_fields(web_pages: DataFrame, price_sheet: DataFrame, seller_rules: DataFrame) -> DataFrame:
+def extract_seller_fields(web_pages: DataFrame, price_sheet: DataFrame, seller_rules: DataFrame,
+                          chosen: DataFrame | None = None) -> DataFrame:
     """Price and shipping text of each seller page, by its seller's rule.
 
     The rule whose seller equals the sheet's seller exactly wins; otherwise the
@@ -122,21 +123,29 @@ def extract_seller_fields(web_pages: DataFrame, price_sheet: DataFrame, seller_r
     joined as data, so there may be any number of them, and each page is
     parsed once for its own paths.
 
+    A rule whose paths can't be read leaves its own pages unsupported.
+
+    The sheet and the rules are joined to the pages' ids first; the page
+    bodies take part in one join only.  ``chosen`` (page_id) limits the pages.
+
     Columns: page_id, row_no, rule_kind, price_text, shipping_text (plus
     fetched_at).  Pages with NULL or empty HTML give no rows.
     """
     named, fallback = _rule_paths(seller_rules)
-    pages = spread(pages_of_kind(web_pages, "seller").where(F.col("html") != "")
-                   .select("page_id", "row_no", "fetched_at", "html"))
-    ruled = (pages.join(price_sheet.select("row_no", "seller"), "row_no").join(named, "seller", "left")
-             .withColumn("own", F.col("rule").isNotNull())
-             .withColumn("rule", F.coalesce("rule", fallback)))
+    pages = pages_of_kind(web_pages, "seller")
+    ids = pages.select("page_id", "row_no").distinct()
+    ids = ids if chosen is None else ids.join(chosen, "page_id", "left_semi")
+    ruled = (ids.join(price_sheet.select("row_no", "seller"), "row_no").join(named, "seller", "left")
+             .select("page_id", "row_no", F.col("rule").isNotNull().alias("own"), F.coalesce("rule", fallback).alias("rule")))
+    bodies = spread(pages.where(F.col("html") != "").select("page_id", "fetched_at", "html"))
+    ruled = bodies.join(ruled, "page_id")
     marker = F.when(~F.col("own"), F.col("rule.marker_path"))
     texts = texts_at_paths(F.col("html"), F.col("rule.price_path"), F.col("rule.shipping_path"), marker)
     read = ruled.select("page_id", "row_no", "fetched_at", "own", "rule", texts.alias("texts"))
     marked = F.when(F.col("rule.marker_path").isNull(), F.col("rule").isNotNull() & F.col("rule.marker_text").isNull())
     marked = marked.otherwise(F.coalesce(strip(F.col("texts.third")), F.lit("")) == F.col("rule.marker_text"))
-    kind = F.when(F.col("own"), "seller").when(marked, "fallback").otherwise("unsupported")
+    readable = ~F.coalesce(F.col("texts.unreadable"), F.lit(False))
+    kind = F.when(F.col("own") & readable, "seller").when(~F.col("own") & marked & readable, "fallback").otherwise("unsupported")
     out = read.withColumn("rule_kind", kind)
     supported = F.col("rule_kind") != "unsupported"
     return out.select(

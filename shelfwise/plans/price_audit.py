@@ -13,8 +13,7 @@ from shelfwise.session import reliable_checkpoint
 def latest_seller_fields(price_sheet: DataFrame, web_pages: DataFrame, seller_rules: DataFrame) -> DataFrame:
     """Extracted fields of each sheet row's latest seller page; superseded pages are not parsed."""
     latest = A.latest_page_per_row(pages_of_kind(web_pages, "seller").select("row_no", "page_id", "fetched_at"))
-    pages = web_pages.join(latest.select("page_id"), "page_id", "left_semi")
-    fields = extract_seller_fields(pages, price_sheet, seller_rules)
+    fields = extract_seller_fields(web_pages, price_sheet, seller_rules, latest.select("page_id"))
     return latest.join(fields.drop("row_no", "fetched_at"), "page_id", "left")
 
 

@@ -93,6 +93,17 @@ def test_seller_rules_and_fallback(spark):
     assert out[5] == ("unsupported", None, None)
 
 
+def test_unreadable_rules_mark_their_own_pages(spark):
+    paths = {"a": "//b", "b": "//b[contains(@class, 'x')]", "c": "//b/text()", "d": "//b[", "e": "//b[last()]", "f": "//b | //i"}
+    rules = spark.createDataFrame([(s, p, "//i", None, None) for s, p in paths.items()],
+                                  "seller string, price_path string, shipping_path string, marker_path string, marker_text string")
+    sheet = spark.createDataFrame(list(enumerate(paths)), "row_no long, seller string")
+    pages = spark.createDataFrame([page("<b class=x>1</b><i>2</i>", i, "seller", i) for i in range(len(paths))], PAGE_SCHEMA)
+    got = {r["row_no"]: tuple(r)[2:5] for r in X.extract_seller_fields(pages, sheet, rules).collect()}
+    assert got[0] == got[4] == ("seller", "1", "2") and len(got) == len(paths)
+    assert all(got[i] == ("unsupported", None, None) for i in (1, 2, 3, 5))
+
+
 def nested(path, text):
     """Markup, made up for the test, in which ``path`` leads to ``text``."""
     markup = text
