@@ -22,14 +22,16 @@ def prose_weight(text: Column, size: Column) -> Column:
     """Quality weight in (0, 1]: how much a text looks like written prose.
 
     The product of three shares: how near the mean word length is to that of
-    prose, letters among the characters other than white space, and distinct
-    lines among the lines.  Null and empty texts have the lowest weight.
+    prose, words without a number or symbol, and distinct lines among the
+    lines.  Null and empty texts have the lowest weight.
     """
     mean = F.length(text) / F.greatest(size, F.lit(1)) / 6.5
-    letters = F.try_divide(F.regexp_count(text, F.lit(r"\p{L}")), F.regexp_count(text, F.lit(r"[^\s]")))
+    symbols = F.regexp_count(text, F.lit(r"[^\s\p{L}]+"))
+    letters = 1 - F.least(symbols / F.greatest(size, F.lit(1)), F.lit(1.0))
     lines = F.split(text, "\n")
     distinct = F.size(F.array_distinct(lines)) / F.size(lines)
-    return F.greatest(F.coalesce(F.least(mean, F.try_divide(F.lit(1.0), mean)) * letters * distinct, F.lit(0.0)), F.lit(0.05))
+    weight = F.when(size > 0, F.least(mean, 1 / mean) * letters * distinct)
+    return F.greatest(F.coalesce(weight, F.lit(0.0)), F.lit(0.05))
 
 
 def sampling_key(doc_id: Column, weight: Column) -> Column:
