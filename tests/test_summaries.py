@@ -44,7 +44,7 @@ def test_mismatch_rate_by_channel(spark):
 def test_every_sync_run_is_reported(spark, tmp_dir):
     pages = spark.createDataFrame([], PAGES)
     snapshot = spark.createDataFrame([("M", "1원", None, None, None)], SNAPSHOT)
-    for version in (1, 2):
-        run_catalog_sync(pages, snapshot, version=version, run_report=f"{tmp_dir}/runs")
+    for _ in range(2):
+        run_catalog_sync(pages, snapshot, publish_root=f"{tmp_dir}/snapshot", run_report=f"{tmp_dir}/runs")
     report = spark.read.parquet(f"{tmp_dir}/runs").select("version", "rows_processed", "nothing_new")
     assert rows(report) == [(1, 0, True), (2, 0, True)]
