@@ -3,6 +3,10 @@
 ``run`` applies ``STAGES`` in order.  Every stage takes (spark, docs, tables
 folder) and returns a DataFrame, which is written as Parquet and read again as
 the next stage's docs; so a stage lost with its executors starts from a table.
+
+Every row is a document of its own, repeated rows and ids too, until the
+near-duplicates go.  Further columns are kept.  An empty table passes through
+all stages.
 """
 
 from __future__ import annotations
@@ -20,7 +24,10 @@ from shelfwise.tables import load
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    Null texts are scored like empty ones.
+    """
     ship_package(spark)
     model = jobs.quality_model(docs, load(spark, base, "labels"))
     return docs.where(quality(model, F.col("text")) >= jobs.THRESHOLD)
@@ -30,7 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the toxicity classifier does not flag.
 
     It learns from the stored documents: many toxic ones are of low quality
-    and no longer among ``docs``.
+    and no longer among ``docs``.  Null texts are scored like empty ones.
     """
     ship_package(spark)
     model = jobs.toxicity_model(load(spark, base, "documents"), load(spark, base, "labels"))
@@ -53,7 +60,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them: not at all, or up to three times."""
+    """Documents as often as the mix of sources takes them: not at all, or up to three times.
+
+    Null and empty texts are taken by their keys like others, but add no
+    words.  Rows of equal id are taken alike.
+    """
     rows = docs.select(F.struct("*").alias("doc"), "source", word_count(F.col("text")).alias("size"))
     weight = prose_weight(F.col("doc.text"), F.col("size"))
     rows = rows.withColumn("key", sampling_key(F.col("doc.doc_id"), weight))
@@ -63,7 +74,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Places of the documents' tokens in sequences of 2048."""
+    """Places of the documents' tokens in sequences of 2048; a null or empty text holds its separator only."""
     ship_package(spark)
     return jobs.packed_documents(docs)
 
