@@ -3,32 +3,30 @@
 Spark's ``xpath`` family needs well-formed XML and fails the whole job on a
 single bad document, while landed web pages are browser HTML (void tags,
 unclosed elements, script bodies with ``<``) and a few screen dumps are cut
-off.  This module holds the only Python that runs on executors:
-
-* :func:`html_records` parses HTML the way a browser builds its tree and
-  reads fields of repeated items (product cards, result tiles) with simple
-  CSS selectors in the same pass.
-* :func:`texts_at_paths` reads the texts at XPath location paths that come as
-  data beside each page.
-* :func:`screen_nodes` parses a UI hierarchy dump with expat and returns its
-  elements as an array of structs in document order (``NULL`` when the dump is
-  not well-formed), so every screen operator is array/column work in Spark.
-
-Both are Arrow-batched pandas UDFs; nothing is parsed row by row through
-pickled Python objects.
+off.  This module holds the only Python that runs on executors, and it only
+parses:
+
+* :func:`page_elements` reads HTML the way a browser builds its tree.
+* :func:`screen_nodes` parses a UI hierarchy dump with expat (``NULL`` when
+  the dump is not well-formed).
+
+Both return a document's elements as one array of structs in document order.
+What to take from them is decided in Spark, with array expressions
+(:mod:`shelfwise.functions.elements`).
 """
 
 from __future__ import annotations
 
 import re
 import xml.etree.ElementTree as ET
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from shelfwise.session import ship_package
 
@@ -48,58 +46,8 @@ P_CLOSERS = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _XML_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_.\-]*$")
-_XML_ILLEGAL = re.compile("[^\t\n\r\u0020-\ud7ff\ue000-\ufffd\U00010000-\U0010ffff]")
 _INCOMPLETE_TAG = re.compile(r"</?[A-Za-z]")
 
-
-class _Element:
-    """An element; its attribute text is parsed on first use."""
-
-    __slots__ = ("tag", "_attrs", "_attr_text", "children", "parent")
-
-    def __init__(self, tag: str, attrs: list[tuple[str, str]] | None, parent: "_Element | None" = None,
-                 attr_text: str = ""):
-        self.tag = tag
-        self._attrs = attrs
-        self._attr_text = attr_text
-        self.children: list = []
-        self.parent = parent
-
-    @property
-    def attrs(self) -> list[tuple[str, str]]:
-        if self._attrs is None:
-            self._attrs = _parse_attrs(self._attr_text)
-        return self._attrs
-
-    def attr(self, name: str) -> str | None:
-        for key, value in self.attrs:
-            if key == name:
-                return value
-        return None
-
-    def elements(self) -> list["_Element"]:
-        return [c for c in self.children if not isinstance(c, str)]
-
-    def descendants(self):
-        """Descendant elements in document order (iterative)."""
-        todo = list(reversed(self.elements()))
-        while todo:
-            item = todo.pop()
-            yield item
-            todo.extend(reversed(item.elements()))
-
-    def text_content(self) -> str:
-        out: list[str] = []
-        todo: list = [self]
-        while todo:
-            item = todo.pop()
-            if isinstance(item, str):
-                out.append(item)
-            else:
-                todo.extend(reversed(item.children))
-        return "".join(out)
-
-
 # One token per match: comment, declaration, processing instruction, end tag,
 # start tag (with its attribute text) or a run of text.
 _TOKEN = re.compile(
@@ -122,46 +70,83 @@ SIBLING_CLOSERS = {
 SIBLING_SCOPE = frozenset(("table", "select"))
 
 
-def _parse_attrs(attr_text: str) -> list[tuple[str, str]]:
+@lru_cache(maxsize=4096)
+def _parse_attrs(attr_text: str) -> tuple[tuple[str, str], ...]:
     """Attributes in source order; the first of repeated names wins."""
-    seen = set()
-    kept = []
+    kept: dict[str, str] = {}
     for m in _ATTR.finditer(attr_text):
         name = m.group(1).lower()
-        if name in seen or not _XML_NAME.match(name):
+        if name in kept or not _XML_NAME.match(name):
             continue
-        seen.add(name)
         raw = next((g for g in m.group(2, 3, 4) if g is not None), "")
-        kept.append((name, unescape(raw) if "&" in raw else raw))
-    return kept
-
-
-class _TreeBuilder:
-    """Builds an element tree with the browser's error recovery (a subset).
-
-    A regular-expression tokenizer feeds the tree: entities are decoded in
-    text and attribute values; script, style, textarea and title hold only text; void
-    elements never take children; an end tag closes every element opened
-    after its match; an end tag without an open match is ignored; ``li``,
-    ``dt``/``dd``, ``p``, ``a``, table cells and rows, options and headings close their open predecessor as
-    browsers do; whatever is still open at the end closes with its parent.
-    A tag cut off by the end of a truncated document is dropped.
+        kept[name] = unescape(raw) if "&" in raw else raw
+    return tuple(kept.items())
+
+
+class _ElementTable:
+    """The elements of parsed pages as columns, one entry per element.
+
+    Builds each page's tree with the browser's error recovery (a subset):
+    entities are decoded in text and attribute values; script, style, textarea
+    and title hold only text; void elements never take children; an end tag
+    closes every element opened after its match; an end tag without an open
+    match is ignored; ``li``, ``dt``/``dd``, ``p``, ``a``, table cells and
+    rows, options and headings close their open predecessor as browsers do;
+    whatever is still open at the end closes with its parent.  A tag cut off
+    by the end of a truncated document is dropped.  The first element of a
+    page is always ``html``, written or not.
     """
 
     def __init__(self) -> None:
-        self.root = _Element("#document", [])
-        self.stack: list[_Element] = [self.root]
+        self.tags: list[str] = []
+        self.parents: list[int] = []
+        self.ends: list[int] = []
+        self.nths: list[int] = []
+        self.attrs: list[tuple[tuple[str, str], ...]] = []
+        self.texts: list[str] = []
+        self.tails: list[str] = []
+        self.first = 0  # where the current page starts
+        self.open: list[int] = []
+        self.last_child: list[int] = []  # of each open element; -1 without one
+        self.named: list[dict[str, int]] = []  # children of each open element, counted by name
+
+    def _pop_to(self, depth: int) -> None:
+        end = len(self.tags) - self.first
+        for element in self.open[depth:]:
+            self.ends[element] = end
+        del self.open[depth:], self.last_child[depth:], self.named[depth:]
 
     def _close_to(self, tag: str, stop: frozenset[str] = frozenset()) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            t = self.stack[i].tag
-            if t == tag:
-                del self.stack[i:]
+        for depth in range(len(self.open) - 1, 0, -1):
+            name = self.tags[self.open[depth]]
+            if name == tag:
+                self._pop_to(depth)
                 return
-            if t in stop:
+            if name in stop:
                 return
 
-    def start(self, tag: str, attr_text: str) -> _Element:
+    def _add(self, tag: str, attr_text: str) -> None:
+        element = len(self.tags)
+        nth = 1
+        if self.open:
+            nth = self.named[-1][tag] = self.named[-1].get(tag, 0) + 1
+            self.last_child[-1] = element
+        self.tags.append(tag)
+        self.parents.append(self.open[-1] - self.first if self.open else -1)
+        self.ends.append(element - self.first + 1)
+        self.nths.append(nth)
+        self.attrs.append(_parse_attrs(attr_text) if attr_text else ())
+        self.texts.append("")
+        self.tails.append("")
+        if tag not in VOID_ELEMENTS:
+            self.open.append(element)
+            self.last_child.append(-1)
+            self.named.append({})
+
+    def _start(self, tag: str, attr_text: str) -> None:
+        if tag == "html":
+            self.attrs[self.first] = tuple((dict(_parse_attrs(attr_text)) | dict(self.attrs[self.first])).items())
+            return
         if tag == "li":
             self._close_to("li", frozenset({"ul", "ol"}))
         elif tag in ("dt", "dd"):
@@ -174,19 +159,20 @@ class _TreeBuilder:
                 self._close_to(sibling, SIBLING_SCOPE | ({"tr"} if tag in ("td", "th") else set()))
         if tag in P_CLOSERS:
             self._close_to("p", frozenset({"button", "table", "td", "th"}))
-        if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
-            self.stack.pop()
-        el = _Element(tag, None if attr_text.strip() else [], self.stack[-1], attr_text)
-        self.stack[-1].children.append(el)
-        if tag not in VOID_ELEMENTS:
-            self.stack.append(el)
-        return el
+        if tag in HEADINGS and self.tags[self.open[-1]] in HEADINGS:
+            self._pop_to(len(self.open) - 1)
+        self._add(tag, attr_text)
 
-    def text(self, data: str) -> None:
-        if data:
-            self.stack[-1].children.append(data)
+    def _text(self, data: str) -> None:
+        if self.last_child[-1] < 0:
+            self.texts[self.open[-1]] += data
+        else:
+            self.tails[self.last_child[-1]] += data
 
-    def feed(self, html: str) -> _Element:
+    def add_page(self, html: str) -> int:
+        """Parses one page; returns how many elements the table then holds."""
+        self.first = len(self.tags)
+        self._add("html", "")
         pos, n = 0, len(html)
         while pos < n:
             m = _TOKEN.match(html, pos)
@@ -195,286 +181,83 @@ class _TreeBuilder:
                 chunk = m.group("text")
                 if chunk == "<" and _INCOMPLETE_TAG.match(html, pos) and html.find(">", pos) < 0:
                     break
-                self.text(unescape(chunk) if "&" in chunk else chunk)
+                self._text(unescape(chunk) if "&" in chunk else chunk)
             elif m.group("start") is not None:
                 tag = m.group("start").lower()
-                self.start(tag, m.group("attrs"))
+                self._start(tag, m.group("attrs"))
                 if tag in RAW_TEXT:
                     close = re.compile(rf"</{tag}[\t\n\f\r />]", re.I).search(html, end)
                     body_end = close.start() if close else n
                     body = html[end:body_end]
-                    self.text(unescape(body) if tag in DECODED_TEXT else body)
+                    self._text(unescape(body) if tag in DECODED_TEXT else body)
                     self._close_to(tag)
                     gt = html.find(">", body_end) if close else -1
                     end = gt + 1 if gt >= 0 else n
             elif m.group("end") is not None:
                 self._close_to(m.group("end").lower())
             pos = end
-        return self.root
-
-
-def _esc_text(s: str) -> str:
-    s = _XML_ILLEGAL.sub("", s)
-    return s.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
-
-
-def _esc_attr(s: str) -> str:
-    s = _esc_text(s).replace('"', "&quot;")
-    # Keep white space exact: raw newlines and tabs would be normalized.
-    return s.replace("\t", "&#9;").replace("\n", "&#10;").replace("\r", "&#13;")
-
-
-def _serialize(el: _Element, out: list[str]) -> None:
-    # Iterative walk: unclosed tags can nest deeper than Python's recursion limit.
-    todo: list = [el]
-    while todo:
-        item = todo.pop()
-        if isinstance(item, str):
-            out.append(item)
-            continue
-        if isinstance(item, tuple):
-            out.append(item[0])
-            continue
-        valid = _XML_NAME.match(item.tag) is not None
-        if valid:
-            out.append("<" + item.tag)
-            for name, value in item.attrs:
-                out.append(f' {name}="{_esc_attr(value)}"')
-            out.append(">")
-            todo.append(("</" + item.tag + ">",))
-        for child in reversed(item.children):
-            todo.append(_esc_text(child) if isinstance(child, str) else child)
-
-
-def _to_xml(el: _Element) -> str:
-    out: list[str] = []
-    _serialize(el, out)
-    return "".join(out)
-
-
-_COMPOUND = re.compile(r"([A-Za-z][A-Za-z0-9]*|\*)?((?:[.#][A-Za-z0-9_\-]+)*)")
-
-
-def _parse_compound(text: str) -> tuple[str | None, str | None, frozenset[str]]:
-    m = _COMPOUND.fullmatch(text)
-    if not m or not text:
-        raise ValueError(f"unsupported selector: {text!r}")
-    tag = m.group(1) if m.group(1) not in (None, "*") else None
-    ident = None
-    classes = []
-    for kind, name in re.findall(r"([.#])([A-Za-z0-9_\-]+)", m.group(2) or ""):
-        if kind == "#":
-            ident = name
-        else:
-            classes.append(name)
-    return (tag.lower() if tag else None), ident, frozenset(classes)
-
-
-def parse_selector(selector: str) -> list[tuple[str, tuple]]:
-    """``"div.a > p b#c"`` -> [(combinator, compound), ...] left to right.
-
-    Supported: compound selectors of tag, classes and id, joined by the
-    descendant (space) and child (``>``) combinators.  A leading ``>`` means
-    a child of the element the selector is applied to.
-    """
-    steps = []
-    combinator = " "
-    for token in selector.replace(">", " > ").split():
-        if token == ">":
-            combinator = ">"
-            continue
-        steps.append((combinator, _parse_compound(token)))
-        combinator = " "
-    if not steps:
-        raise ValueError(f"empty selector: {selector!r}")
-    return steps
-
-
-def _matches(el: _Element, compound) -> bool:
-    tag, ident, classes = compound
-    if tag is not None and el.tag != tag:
-        return False
-    if ident is not None and el.attr("id") != ident:
-        return False
-    if classes and not classes.issubset((el.attr("class") or "").split()):
-        return False
-    return True
-
-
-def _matches_chain(el: _Element, steps, scope: _Element) -> bool:
-    """Right-to-left CSS matching of ``el`` against ``steps`` within ``scope``."""
-    if not _matches(el, steps[-1][1]):
-        return False
-    combinator = steps[-1][0]
-    rest = steps[:-1]
-    node = el.parent
-    if not rest:
-        return combinator != ">" or node is scope
-    if combinator == ">":
-        return node is not None and node is not scope and _matches_chain(node, rest, scope)
-    while node is not None and node is not scope:
-        if _matches_chain(node, rest, scope):
-            return True
-        node = node.parent
-    return False
-
-
-def select_all(scope: _Element, steps) -> list[_Element]:
-    """Elements under ``scope`` matching the parsed selector, in document order."""
-    return [el for el in scope.descendants() if _matches_chain(el, steps, scope)]
-
-
-def select_first(scope: _Element, steps) -> _Element | None:
-    for el in scope.descendants():
-        if _matches_chain(el, steps, scope):
-            return el
-    return None
-
-
-def parse_html(html: str) -> _Element:
-    """Parse one HTML document leniently; returns the document node."""
-    return _TreeBuilder().feed(html)
-
-
-def document_xml(html: str | None) -> str | None:
-    """The whole page as one well-formed XML document rooted at ``html``.
-
-    NULL or empty HTML gives ``None``.
-    """
-    if html is None or html == "":
-        return None
-    doc = parse_html(html)
-    elems = doc.elements()
-    if len(elems) == 1 and elems[0].tag == "html":
-        return _to_xml(elems[0])
-    wrapper = _Element("html", [])
-    wrapper.children = doc.children
-    return _to_xml(wrapper)
-
-
-def _field_value(scope: _Element, chain, output: str, memo: dict) -> str | None:
-    el = scope
-    for depth in range(len(chain)):
-        key = tuple(id(steps) for steps in chain[: depth + 1])
-        if key not in memo:
-            memo[key] = select_first(el, chain[depth])
-        el = memo[key]
-        if el is None:
-            return None
-    if output == "text":
-        return el.text_content()
-    if output == "exists":
-        return "1"
-    return el.attr(output[1:])
-
-
-def compile_fields(fields: dict[str, tuple[str, str]]) -> list[tuple[str, list, str]]:
-    """``{name: ("sel1 >> sel2", output)}`` -> evaluation plan.
-
-    Each ``>>``-separated selector is applied to the first match of the one
-    before it.  ``output`` is ``"text"`` (all text), ``"exists"`` or
-    ``"@attribute"``.
-    """
-    plan = []
-    parsed: dict[str, list] = {}
-    for name, (path, output) in fields.items():
-        if output not in ("text", "exists") and not output.startswith("@"):
-            raise ValueError(f"unsupported output {output!r} for field {name}")
-        parts = [p.strip() for p in path.split(">>")]
-        # Equal selector prefixes share parsed steps, so their matches are reused.
-        chain = [parsed.setdefault(" >> ".join(parts[: i + 1]), parse_selector(p)) for i, p in enumerate(parts)]
-        plan.append((name, chain, output))
-    return plan
-
-
-def select_records(html: str | None, item_selector: str, fields: dict[str, tuple[str, str]],
-                   children: bool = False) -> list[dict] | None:
-    """One record of string fields per element matching ``item_selector``.
-
-    With ``children``, records are made for the element children of the first
-    match instead.  NULL or empty HTML gives ``None`` (no rows).
-    """
-    if html is None or html == "":
-        return None
-    doc = parse_html(html)
-    steps = parse_selector(item_selector)
-    plan = compile_fields(fields)
-    if children:
-        container = select_first(doc, steps)
-        items = container.elements() if container is not None else []
-    else:
-        items = select_all(doc, steps)
-    records = []
-    for item in items:
-        memo: dict = {}
-        records.append({name: _field_value(item, chain, output, memo) for name, chain, output in plan})
-    return records
-
-
-def html_records(html: Column, item_selector: str, fields: dict[str, tuple[str, str]],
-                 children: bool = False) -> Column:
-    """Column of ``array<struct<fields...>>`` (all strings) per HTML page.
-
-    See :func:`select_records`.  ``exists`` outputs come back as ``'1'`` or
-    NULL.
-    """
-    compile_fields(fields)
-    ship_package()
-    schema = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in fields]))
-
-    @pandas_udf(schema)
-    def _records(pages: pd.Series) -> pd.Series:
-        return pages.map(lambda h: select_records(h, item_selector, fields, children))
-
-    return _records(html)
-
-
-def first_texts(html: str | None, paths: list[str | None]) -> list[str | None]:
-    """All text of the first element at each XPath location path; ``None`` if nothing matches.
-
-    Paths may hold ``/``, ``//``, ``*``, positions like ``div[2]`` and
-    predicates on attributes or child text; other XPath fails with a
-    ``SyntaxError``.
-    """
-    xml = document_xml(html)
-    if xml is None:
-        return [None] * len(paths)
-    document = ET.Element("document")
-    document.append(ET.fromstring(xml))
-    found = [document.find("." + path if path.startswith("/") else path) if path else None for path in paths]
-    return [None if element is None else "".join(element.itertext()) for element in found]
-
-
-_QUOTED = re.compile("'[^']*'|\"[^\"]*\"")
+        self._pop_to(0)
+        return len(self.tags)
+
+    def to_arrow(self, page_starts: list[int], missing: list[bool]) -> pa.Array:
+        """The pages as lists of element structs; ``missing`` pages are NULL."""
+        attr_starts = [0]
+        for attrs in self.attrs:
+            attr_starts.append(attr_starts[-1] + len(attrs))
+        pairs = [pair for attrs in self.attrs for pair in attrs]
+        maps = pa.MapArray.from_arrays(pa.array(attr_starts, pa.int32()), pa.array([k for k, _ in pairs], pa.string()),
+                                       pa.array([v for _, v in pairs], pa.string()))
+        positions = [i - start for start, stop in zip(page_starts, page_starts[1:]) for i in range(start, stop)]
+        numbers = [pa.array(values, pa.int32()) for values in (positions, self.parents, self.ends, self.nths)]
+        tags, texts, tails = [pa.array(values, pa.string()) for values in (self.tags, self.texts, self.tails)]
+        elements = pa.StructArray.from_arrays([*numbers, tags, maps, texts, tails],
+                                              names=[field.name for field in PAGE_ELEMENT_TYPE.elementType])
+        return pa.ListArray.from_arrays(pa.array(page_starts, pa.int32()), elements, mask=pa.array(missing, pa.bool_()))
+
+
+PAGE_ELEMENT_TYPE = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("pos", T.IntegerType()),
+            T.StructField("parent", T.IntegerType()),
+            T.StructField("end", T.IntegerType()),
+            T.StructField("nth", T.IntegerType()),
+            T.StructField("tag", T.StringType()),
+            T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
+            T.StructField("text", T.StringType()),
+            T.StructField("tail", T.StringType()),
+        ]
+    )
+)
 
 
-def _texts_or_unreadable(html: str | None, paths: list[str | None]) -> list:
-    """:func:`first_texts` and whether a path could not be read."""
-    try:
-        if any("|" in _QUOTED.sub("", path) for path in paths if path):
-            raise SyntaxError("unions of paths are not supported")
-        return [*first_texts(html, paths), False]
-    except (SyntaxError, KeyError, TypeError, StopIteration):  # raised for XPath beyond the standard library's subset
-        return [None, None, None, True]
+def parse_pages(pages: list[str | None]) -> pa.Array:
+    """The elements of each page; NULL and empty pages give NULL."""
+    table = _ElementTable()
+    starts = [0]
+    for html in pages:
+        starts.append(table.add_page(html) if html else starts[-1])
+    return table.to_arrow(starts, [not html for html in pages])
 
 
-@pandas_udf(T.StructType([*(T.StructField(n, T.StringType()) for n in ("first", "second", "third")),
-                          T.StructField("unreadable", T.BooleanType())]))
-def _texts_at_paths(pages: pd.Series, first: pd.Series, second: pd.Series, third: pd.Series) -> pd.DataFrame:
-    rows = [_texts_or_unreadable(page, list(paths)) for page, *paths in zip(pages, first, second, third)]
-    return pd.DataFrame(rows, columns=["first", "second", "third", "unreadable"], dtype="object")
+@arrow_udf(PAGE_ELEMENT_TYPE)
+def _page_elements(pages: pa.Array) -> pa.Array:
+    return parse_pages(pages.to_pylist())
 
 
-def texts_at_paths(html: Column, first: Column, second: Column, third: Column) -> Column:
-    """Struct (first, second, third) of the texts at up to three paths of each page, and ``unreadable``.
+def page_elements(html: Column) -> Column:
+    """Column of the page's elements in document order, the ``html`` element first.
 
-    See :func:`first_texts`.  A page with a path that can't be read has no
-    texts and is marked; the others are not affected.  Marked as
-    non-deterministic, so that Spark never parses a page again to evaluate a
-    filter.
+    ``pos`` counts from 0; ``parent`` is the parent's ``pos`` (-1 for
+    ``html``); the elements from ``pos + 1`` up to before ``end`` lie inside;
+    ``nth`` is the place among siblings of the same name, from 1.  ``text`` is
+    the text before the first child, ``tail`` the text between this element
+    and the next sibling, so every character is held once.  NULL and empty
+    pages give NULL.  Marked as non-deterministic, so that Spark never parses
+    a page again to evaluate a filter.
     """
     ship_package()
-    return _texts_at_paths.asNondeterministic()(html, first, second, third)
+    return _page_elements.asNondeterministic()(html)
 
 
 # --------------------------------------------------------------------------

@@ -1,11 +1,9 @@
 """Extraction jobs: one landed document to many rows.
 
-HTML pages go through :func:`shelfwise.functions.markup.html_records`
-(lenient parse plus CSS field selection, Arrow-batched) for repeated items,
-and through :func:`shelfwise.functions.markup.texts_at_paths` where rules are
-XPath location paths.  Screen dumps go through
-:func:`shelfwise.functions.markup.screen_nodes` once; every screen operator
-is array work on the resulting node list, so none of them shuffles.
+Markup is parsed once, by :mod:`shelfwise.functions.markup`: a page or screen
+dump becomes one array of its elements.  Cards, titles, seller fields and
+everything on a screen are then chosen with array expressions inside the row,
+so none of these operators shuffles to read a document.
 
 Pages that landed twice (same ``page_id``, identical rows) are parsed where
 they are and de-duplicated on the small extracted rows, never by shuffling
@@ -17,25 +15,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.markup import html_records, screen_nodes, texts_at_paths
+from shelfwise.functions import elements as E
+from shelfwise.functions.markup import page_elements, screen_nodes
 from shelfwise.functions.text import contains_any, strip
 
-# Default markup of a listing page's product card and its fields: CSS
-# selectors, where ">>" applies the next selector to the first match.
-CARD_SELECTOR = "li.prod_item.prod_layer"
-CARD_FIELDS = {
-    "name": ("p.prod_name > a", "text"),
-    "price_text": ("p.price_sect > a", "text"),
-    "spec": ("div.info > a", "text"),
-    "href": ("div.thumb_image > a", "@href"),
-    "img": ("div.thumb_image > a >> > img", "exists"),
-    "data_original": ("div.thumb_image > a >> > img", "@data-original"),
-    "src": ("div.thumb_image > a >> > img", "@src"),
+# A product card of a listing page, and the blocks whose links hold its fields.
+CARD_CLASSES = ("prod_item", "prod_layer")
+CARD_BLOCKS = {
+    "name": ("p", "prod_name"),
+    "price": ("p", "price_sect"),
+    "spec": ("div", "info"),
+    "thumb": ("div", "thumb_image"),
 }
 
-# Default markup of a recommendation results page.
-RESULTS_CONTAINER = "div#resultList"
-RESULT_TITLE = {"title": ("h3.card-title", "text")}
+# A recommendation results page.
+RESULTS_ID = "resultList"
+TITLE_CLASS = "card-title"
 
 # App-screen vocabulary.
 BUTTON_CLASS = "android.widget.Button"
@@ -71,8 +66,17 @@ def spread(df: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def extract_product_cards(web_pages: DataFrame, card_selector: str = CARD_SELECTOR,
-                          fields: dict[str, tuple[str, str]] | None = None, dedupe: bool = True) -> DataFrame:
+def _block_link(card: Column, tag: str, name: str) -> Column:
+    """The card's first link that stands directly in a ``tag`` of class ``name``."""
+
+    def chosen(element: Column) -> Column:
+        block = E.parent(card, element)
+        return (element["tag"] == "a") & (block["tag"] == tag) & E.has_class(block, name)
+
+    return E.first(card, chosen)
+
+
+def extract_product_cards(web_pages: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per product card of the listing pages, each page once.
 
     Columns: page_id, card_pos (1-based), name, price_text, href, has_img,
@@ -81,18 +85,25 @@ def extract_product_cards(web_pages: DataFrame, card_selector: str = CARD_SELECT
     twice; callers that reduce cards by key anyway skip a shuffle that way.
     """
     pages = spread(pages_of_kind(web_pages, "listing").select("page_id", "run_id", "fetched_at", "html"))
-    records = html_records(F.col("html"), card_selector, fields or CARD_FIELDS)
-    cards = pages.select("page_id", "run_id", "fetched_at", F.posexplode(records).alias("pos", "r"))
-    out = cards.select(
+    origin = ["page_id", "run_id", "fetched_at"]
+    parsed = pages.select(*origin, page_elements(F.col("html")).alias("elements"))
+    elements, card, image = F.col("elements"), F.col("card"), F.col("image")
+    items = F.filter(elements, lambda e: (e["tag"] == "li") & E.has_class(e, *CARD_CLASSES))
+    cards = parsed.select(*origin, F.posexplode(F.transform(items, lambda e: E.subtree(elements, e))).alias("pos", "card"))
+    links = cards.select(*origin, "pos", "card", *(_block_link(card, *block).alias(f"{field}_link")
+                                                   for field, block in CARD_BLOCKS.items()))
+    thumb = F.col("thumb_link")
+    shown = links.withColumn("image", E.first(card, lambda e: (e["tag"] == "img") & (e["parent"] == thumb["pos"])))
+    out = shown.select(
         "page_id",
         (F.col("pos") + 1).alias("card_pos"),
-        strip(F.col("r.name")).alias("name"),
-        strip(F.col("r.price_text")).alias("price_text"),
-        F.col("r.href").alias("href"),
-        F.col("r.img").isNotNull().alias("has_img"),
-        F.col("r.data_original").alias("data_original"),
-        F.col("r.src").alias("src"),
-        strip(F.col("r.spec")).alias("spec"),
+        strip(E.all_text(card, F.col("name_link"))).alias("name"),
+        strip(E.all_text(card, F.col("price_link"))).alias("price_text"),
+        thumb["attrs"]["href"].alias("href"),
+        image.isNotNull().alias("has_img"),
+        image["attrs"]["data-original"].alias("data_original"),
+        image["attrs"]["src"].alias("src"),
+        strip(E.all_text(card, F.col("spec_link"))).alias("spec"),
         "run_id",
         "fetched_at",
     )
@@ -123,7 +134,8 @@ def extract_seller_fields(web_pages: DataFrame, price_sheet: DataFrame, seller_r
     joined as data, so there may be any number of them, and each page is
     parsed once for its own paths.
 
-    A rule whose paths can't be read leaves its own pages unsupported.
+    A rule whose paths can't be read (see :mod:`shelfwise.functions.elements`)
+    leaves its own pages unsupported.
 
     The sheet and the rules are joined to the pages' ids first; the page
     bodies take part in one join only.  ``chosen`` (page_id) limits the pages.
@@ -137,21 +149,25 @@ def extract_seller_fields(web_pages: DataFrame, price_sheet: DataFrame, seller_r
     ids = ids if chosen is None else ids.join(chosen, "page_id", "left_semi")
     ruled = (ids.join(price_sheet.select("row_no", "seller"), "row_no").join(named, "seller", "left")
              .select("page_id", "row_no", F.col("rule").isNotNull().alias("own"), F.coalesce("rule", fallback).alias("rule")))
+    paths = F.array("rule.price_path", "rule.shipping_path", F.when(~F.col("own"), F.col("rule.marker_path")))
+    ruled = ruled.select("*", F.forall(paths, lambda path: F.coalesce(E.readable_path(path), F.lit(True))).alias("readable"),
+                         F.transform(paths, E.location_steps).alias("steps"))
     bodies = spread(pages.where(F.col("html") != "").select("page_id", "fetched_at", "html"))
     ruled = bodies.join(ruled, "page_id")
-    marker = F.when(~F.col("own"), F.col("rule.marker_path"))
-    texts = texts_at_paths(F.col("html"), F.col("rule.price_path"), F.col("rule.shipping_path"), marker)
-    read = ruled.select("page_id", "row_no", "fetched_at", "own", "rule", texts.alias("texts"))
+    elements = F.col("elements")
+    read = (ruled.withColumn("elements", page_elements(F.col("html"))).drop("html")
+            .withColumn("found", F.transform("steps", lambda steps: E.element_at_path(elements, steps)))
+            .withColumn("texts", F.transform("found", lambda element: strip(E.all_text(elements, element)))))
+    price, shipping, marker = (F.get("texts", F.lit(i)) for i in range(3))
     marked = F.when(F.col("rule.marker_path").isNull(), F.col("rule").isNotNull() & F.col("rule.marker_text").isNull())
-    marked = marked.otherwise(F.coalesce(strip(F.col("texts.third")), F.lit("")) == F.col("rule.marker_text"))
-    readable = ~F.coalesce(F.col("texts.unreadable"), F.lit(False))
-    kind = F.when(F.col("own") & readable, "seller").when(~F.col("own") & marked & readable, "fallback").otherwise("unsupported")
-    out = read.withColumn("rule_kind", kind)
+    marked = marked.otherwise(F.coalesce(marker, F.lit("")) == F.col("rule.marker_text"))
+    kind = F.when(F.col("own"), "seller").when(marked, "fallback").otherwise("unsupported")
+    out = read.withColumn("rule_kind", F.when(F.col("readable"), kind).otherwise("unsupported"))
     supported = F.col("rule_kind") != "unsupported"
     return out.select(
         "page_id", "row_no", "rule_kind",
-        F.when(supported, strip(F.col("texts.first"))).alias("price_text"),
-        F.when(supported, strip(F.col("texts.second"))).alias("shipping_text"),
+        F.when(supported, price).alias("price_text"),
+        F.when(supported, shipping).alias("shipping_text"),
         "fetched_at",
     ).dropDuplicates(["page_id"])
 
@@ -161,21 +177,23 @@ def extract_seller_fields(web_pages: DataFrame, price_sheet: DataFrame, seller_r
 # --------------------------------------------------------------------------
 
 
-def extract_ranked_titles(web_pages: DataFrame, first: int = 5, limit: int = 20,
-                          container: str = RESULTS_CONTAINER,
-                          title: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+def extract_ranked_titles(web_pages: DataFrame, first: int = 5, limit: int = 20) -> DataFrame:
     """Titles of container children ``first`` .. ``first + limit - 1`` in order.
 
     Children without a title are skipped and later ranks close up.  Columns:
     page_id, profile_id, channel, rank, title (plus fetched_at).
     """
-    pages = spread(pages_of_kind(web_pages, "results").select("page_id", "profile_id", "channel", "fetched_at", "html"))
-    children = html_records(F.col("html"), container, title or RESULT_TITLE, children=True)
-    window = F.slice(children, first, limit)
-    titles = F.filter(F.transform(window, lambda c: strip(c["title"])), lambda t: t.isNotNull())
-    out = pages.select(
-        "page_id", "profile_id", "channel", "fetched_at", F.posexplode(titles).alias("pos", "title")
-    ).select("page_id", "profile_id", "channel", (F.col("pos") + 1).alias("rank"), "title", "fetched_at")
+    origin = ["page_id", "profile_id", "channel", "fetched_at"]
+    pages = spread(pages_of_kind(web_pages, "results").select(*origin, "html"))
+    elements, results = F.col("elements"), F.col("results")
+    listed = (pages.select(*origin, page_elements(F.col("html")).alias("elements"))
+              .withColumn("results", E.first(elements, lambda e: (e["tag"] == "div") & (e["attrs"]["id"] == RESULTS_ID))))
+    window = F.slice(F.filter(elements, lambda e: e["parent"] == results["pos"]), first, limit)
+    headings = F.transform(window, lambda child: E.first(
+        E.inside(elements, child), lambda e: (e["tag"] == "h3") & E.has_class(e, TITLE_CLASS)))
+    titles = F.filter(F.transform(headings, lambda h: strip(E.all_text(elements, h))), lambda t: t.isNotNull())
+    out = listed.select(*origin, F.posexplode(titles).alias("pos", "title")).select(
+        "page_id", "profile_id", "channel", (F.col("pos") + 1).alias("rank"), "title", "fetched_at")
     return out.dropDuplicates(["page_id", "rank"])
 
 

@@ -1,9 +1,11 @@
 """Lenient HTML parsing, card extraction round trips and screen parsing."""
 
 import datetime as dt
+import xml.etree.ElementTree as ET
 
 from pyspark.sql import functions as F
 
+from shelfwise.functions import elements as E
 from shelfwise.functions import markup as M
 from shelfwise.operators import extract as X
 
@@ -27,23 +29,54 @@ PAGE_SCHEMA = ("page_id long, page_kind string, url string, run_id long, fetched
                "landed_at timestamp_ntz, row_no long, profile_id long, channel string, html string")
 
 
-def test_tree_builder_recovers_like_a_browser():
-    xml = M.document_xml('<p>a &amp; b<p>c<div><span>d</div>e<img src="x&y">')
-    assert xml == '<html><p>a &amp; b</p><p>c</p><div><span>d</span></div>e<img src="x&amp;y"></img></html>'
-    assert M.document_xml("") is None and M.document_xml(None) is None
+def tree(html):
+    """The parsed page written out again, each element with its end."""
+    elements = M.parse_pages([html]).to_pylist()[0]
 
+    def written(e):
+        attrs = "".join(f' {name}="{value}"' for name, value in e["attrs"])
+        children = "".join(written(c) + c["tail"] for c in elements[e["pos"] + 1:e["end"]] if c["parent"] == e["pos"])
+        return f"<{e['tag']}{attrs}>{e['text']}{children}</{e['tag']}>"
 
-def test_truncated_page_drops_the_cut_tag():
-    recs = M.select_records("<ul>" + CARD + '<li class="prod_item prod_layer"><p class="prod_name"><a>X</a></p><p cla',
-                            X.CARD_SELECTOR, X.CARD_FIELDS)
-    assert len(recs) == 2
-    assert recs[1]["name"] == "X" and recs[1]["price_text"] is None
+    return written(elements[0])
 
 
-def test_script_bodies_are_text():
-    recs = M.select_records('<script>var a = "<li class=\'prod_item prod_layer\'>";</script><ul>' + CARD + "</ul>",
-                            X.CARD_SELECTOR, X.CARD_FIELDS)
-    assert len(recs) == 1
+def cards_of(spark, body):
+    return X.extract_product_cards(spark.createDataFrame([page(body)], PAGE_SCHEMA)).orderBy("card_pos").collect()
+
+
+def test_tree_recovers_like_a_browser():
+    assert tree('<p>a &amp; b<p>c<div><span>d</div>e<img src="x&y">') == (
+        '<html><p>a & b</p><p>c</p><div><span>d</span></div>e<img src="x&y"></img></html>')
+    assert tree("<!DOCTYPE html><html lang=ko><body>a</body></html>") == '<html lang="ko"><body>a</body></html>'
+    assert tree(" ") == "<html> </html>"
+    assert M.parse_pages(["", None, "x"]).is_null().to_pylist() == [True, True, False]
+
+
+def test_elements_nested_without_end():
+    elements = M.parse_pages(["<b>1</b>" + "<div>" * 50_000 + "x", "<i>2</i>"])
+    deepest = elements[0][-1].as_py()
+    assert (deepest["text"], deepest["parent"], deepest["end"], len(elements[1])) == ("x", 50_000, 50_002, 2)
+
+
+def test_truncated_page_drops_the_cut_tag(spark):
+    cards = cards_of(spark, "<ul>" + CARD + '<li class="prod_item prod_layer"><p class="prod_name"><a>X</a></p><p cla')
+    assert len(cards) == 2
+    assert cards[1]["name"] == "X" and cards[1]["price_text"] is None and cards[1]["has_img"] is False
+
+
+def test_script_bodies_are_text(spark):
+    script = '<script>var a = "<li class=\'prod_item prod_layer\'>";</script><ul>'
+    assert len(cards_of(spark, script + CARD + "</ul>")) == 1
+    assert cards_of(spark, f"<textarea>{CARD}</textarea><title>{CARD}</title>") == []
+
+
+def test_card_fields_are_the_first_matches_inside_the_card(spark):
+    inner = CARD.replace("노트북 A", "<b>inner</b> &amp; more")
+    outer = ('<li class="new\tprod_layer prod_item"><p class="prod_names"><a>no</a></p><p class="prod_name"><b><a>deeper</a></b>'
+             f"<a>outer</a></p><ul>{inner}</ul></li>")
+    got = [(c["name"], c["href"], c["price_text"]) for c in cards_of(spark, "<p class=prod_name><a>before</a></p>" + outer)]
+    assert got == [("outer", "/p/1", "1,200,000원"), ("inner & more", "/p/1", "1,200,000원")]
 
 
 def test_fixture_card_round_trip(spark):
@@ -100,8 +133,8 @@ def test_unreadable_rules_mark_their_own_pages(spark):
     sheet = spark.createDataFrame(list(enumerate(paths)), "row_no long, seller string")
     pages = spark.createDataFrame([page("<b class=x>1</b><i>2</i>", i, "seller", i) for i in range(len(paths))], PAGE_SCHEMA)
     got = {r["row_no"]: tuple(r)[2:5] for r in X.extract_seller_fields(pages, sheet, rules).collect()}
-    assert got[0] == got[4] == ("seller", "1", "2") and len(got) == len(paths)
-    assert all(got[i] == ("unsupported", None, None) for i in (1, 2, 3, 5))
+    assert got[0] == got[1] == got[4] == ("seller", "1", "2") and len(got) == len(paths)
+    assert all(got[i] == ("unsupported", None, None) for i in (2, 3, 5))
 
 
 def nested(path, text):
@@ -137,11 +170,32 @@ def test_long_positional_paths_and_thousands_of_rules(spark):
         (i, "seller" if s else "fallback", "1,000원", "무료") for i, s in enumerate(stores)]
 
 
-def test_text_only_elements_and_table_siblings():
-    assert M.select_records(f"<textarea>{CARD}</textarea><title>{CARD}</title>", X.CARD_SELECTOR, X.CARD_FIELDS) == []
+def texts_at(spark, html, paths):
+    """The text at each path of the page, found in Spark."""
+    rows = spark.createDataFrame([(i, html, path) for i, path in enumerate(paths)], "i int, html string, path string")
+    read = (rows.select("i", M.page_elements(F.col("html")).alias("page"), E.location_steps(F.col("path")).alias("steps"))
+            .withColumn("found", E.element_at_path(F.col("page"), F.col("steps"))))
+    return [r[1] for r in read.select("i", E.all_text(F.col("page"), F.col("found"))).orderBy("i").collect()]
+
+
+def test_table_siblings_and_decoded_text(spark):
     row = "<table><tr><td>1<td>2<table><tr><td>in</table><tr><th>3<td>4 &amp; 5</table><textarea>a &lt; b</textarea>"
-    assert M.first_texts(row, ["//td[2]", "//tr[2]/td", "//textarea", "//td[3]"]) == ["2in", "4 & 5", "a < b", None]
-    assert M.first_texts("<select><option>x<option>y</select>", ["//option[2]"]) == ["y"]
+    assert texts_at(spark, row, ["//td[2]", "//tr[2]/td", "//textarea", "//td[3]"]) == ["2in", "4 & 5", "a < b", None]
+    assert texts_at(spark, "<select><option>x<option>y</select>", ["//option[2]"]) == ["y"]
+
+
+def test_paths_find_what_an_xml_library_finds(spark):
+    xml = ('<html><body><div id="a"><span>1</span><b class="x y">2</b><span>3<i>4</i>5</span></div><div>6<div id="c/d">'
+           '<span class="">7</span></div></div><b>8</b><div id="a"><b>9</b></div></body></html>')
+    root = ET.Element("document")
+    root.append(ET.fromstring(xml))
+    paths = ["/html/body/div", "//div/div", "//div[@id='a']/b", "//div[@id='a']//i", "//div[@id]/span[2]", "//span[last()]",
+             "//b[last()]", '//*[@id="c/d"]/span', "//*[@class='']", "//div[.='9']/b", "/body", "//span/b", "/html//div[3]/b",
+             "//body/*", "//div//span", "//div[2]//div[1]"]
+    found = [root.find("." + path) for path in paths]
+    assert texts_at(spark, xml, paths) == [None if e is None else "".join(e.itertext()) for e in found]
+    partly = ["//b[contains(@class, 'y')]", "//div[contains(., '7')]/div", "//b[contains(@class,'z')]", None, "b", "//b[1][@x", ""]
+    assert texts_at(spark, xml, partly) == ["2", "7", None, None, None, None, None]
 
 
 def test_screen_parse_malformed_is_none():
