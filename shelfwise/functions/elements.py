@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwise.functions.text import fullmatch
+
 _QUOTED = r"""(?:'[^']*'|"[^"]*")"""
 _OPERAND = r"(?:@[\w:\-]+|\.)"
 _TEST = rf"\[\s*(?:@[\w:\-]+|{_OPERAND}\s*=\s*{_QUOTED}|contains\(\s*{_OPERAND}\s*,\s*{_QUOTED}\s*\))\s*\]"
@@ -65,7 +67,7 @@ def all_text(elements: Column, element: Column) -> Column:
 
 def readable_path(path: Column) -> Column:
     """Whether :func:`location_steps` understands the path; NULL for NULL."""
-    return path.rlike(rf"^(?:{_STEP})+$")
+    return fullmatch(path, rf"(?:{_STEP})+")
 
 
 def location_steps(path: Column) -> Column:

@@ -315,6 +315,11 @@ def best_offers(spark, base):
     return OF.best_offers(_t(spark, base, "catalog_snapshot"), _audited(spark, base), link_titles_to_models(spark, base))
 
 
+def cheaper_alternatives(spark, base):
+    """For every catalog model, the cheapest other model with at least the same features."""
+    return OF.cheaper_alternatives(_t(spark, base, "catalog_snapshot"))
+
+
 # --------------------------------------------------------------------------
 # Option sheet and option screens
 # --------------------------------------------------------------------------

@@ -1,4 +1,4 @@
-"""Seller offers of catalog models: titles linked to models, and each model's cheapest offer."""
+"""Seller offers of catalog models: titles linked to models, each model's cheapest offer, cheaper alternatives."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.prices import parse_won
-from shelfwise.functions.text import tokens
+from shelfwise.functions.text import strip, tokens
 
 
 def name_words(name: Column) -> Column:
@@ -62,3 +62,52 @@ def best_offers(snapshot: DataFrame, audited: DataFrame, links: DataFrame) -> Da
         "model_name", "catalog_price", F.coalesce("offers", F.lit(0)).cast("bigint").alias("offers"),
         F.col("best.landed_price").alias("best_price"), "best.row_no", "best.seller",
         (F.col("catalog_price") - F.col("best.landed_price")).alias("saving"))
+
+
+def _subsets(features: Column) -> Column:
+    """Every selection of the sorted features, each written as one string; the empty one too."""
+    return F.aggregate(features, F.array(F.lit("")), lambda made, feature: F.concat(
+        made, F.transform(made, lambda s: F.when(s == "", feature).otherwise(F.concat(s, F.lit("/"), feature)))))
+
+
+def _offers_of_wide_sets(sets: DataFrame, wide: DataFrame) -> DataFrame:
+    """needs, offer: what every feature set finds among the ``wide`` sets that hold all of it.
+
+    Sets meet at the feature that the fewest wide sets have.
+    """
+    holders = wide.select(F.explode("features").alias("feature"), F.col("features").alias("held"), "offer")
+    common = holders.groupBy("feature").agg(F.count("*").alias("sets"))
+    rarest = (sets.select("needs", "features", F.explode("features").alias("feature")).join(common, "feature")
+              .groupBy("needs", "features").agg(F.count("*").alias("known"), F.min(F.struct("sets", "feature")).alias("rarest"))
+              .where(F.col("known") == F.size("features")))
+    met = rarest.select("needs", "features", F.col("rarest.feature").alias("feature")).join(holders, "feature")
+    return met.where(F.size(F.array_except("features", "held")) == 0).select("needs", "offer")
+
+
+def cheaper_alternatives(snapshot: DataFrame, listed: int = 12) -> DataFrame:
+    """For each model with a price and features, the cheapest other model that has all its features for less.
+
+    Features are the parts of ``spec`` between slashes.  Ties go to the
+    smallest name; both ``alternative`` columns are NULL where nothing cheaper
+    has every feature.
+
+    Models with equal features share one answer, so only the cheapest model of
+    each feature set is a candidate.  It is filed under every selection of its
+    features, and a model looks up its own: the work grows with the number of
+    feature sets, not with pairs of them.  Sets of more than ``listed``
+    features have too many selections; they are compared with the sets that
+    share their rarest feature instead.
+    """
+    features = F.filter(F.transform(F.split("spec", "/"), strip), lambda f: f != "")
+    models = (snapshot.select("model_name", parse_won(F.col("price_text")).alias("price"),
+                              F.array_sort(F.array_distinct(features)).alias("features"))
+              .where(F.col("price").isNotNull() & (F.size("features") > 0))
+              .withColumn("needs", F.array_join("features", "/")))
+    sets = models.groupBy("needs", "features").agg(F.min(F.struct("price", "model_name")).alias("offer"))
+    narrow, wide = sets.where(F.size("features") <= listed), sets.where(F.size("features") > listed)
+    offers = narrow.select(F.explode(_subsets(F.col("features"))).alias("needs"), "offer").where(F.col("needs") != "")
+    cheapest = offers.unionByName(_offers_of_wide_sets(sets, wide)).groupBy("needs").agg(F.min("offer").alias("offer"))
+    cheaper = F.col("offer.price") < F.col("price")
+    return models.select("model_name", "price", "needs").join(cheapest, "needs").select(
+        "model_name", "price", F.when(cheaper, F.col("offer.model_name")).alias("alternative"),
+        F.when(cheaper, F.col("offer.price")).alias("alternative_price"))

@@ -8,7 +8,7 @@ import pytest
 
 from shelfwise.operators.catalog import run_changes, undelivered_rows
 from shelfwise.operators.listings import restock_alerts
-from shelfwise.operators.offers import best_offers, link_titles_to_models
+from shelfwise.operators.offers import best_offers, cheaper_alternatives, link_titles_to_models
 from shelfwise.operators.options import daily_price_index, discount_claims
 from shelfwise.sources.sheets import PAYLOAD_KEYS, read_sheet_exports
 
@@ -57,6 +57,23 @@ def test_rows_of_undelivered_runs_are_returned_until_a_later_run_delivers(spark)
     assert lacking(1, 2) == []
 
 
+@pytest.mark.parametrize("listed", [0, 2, 12])
+def test_cheaper_alternatives_equal_a_search_of_all_pairs(spark, listed):
+    pick = random.Random(5)
+    models = {f"m{i}": (pick.randrange(1, 40), pick.sample("abcdefg", pick.randrange(1, 6))) for i in range(150)}
+    models |= {"wide": (1, [f"f{i}" for i in range(40)]), "part": (2, ["f3", "f39"]), "lone": (9, ["f3", "a"])}
+    snapshot = [(name, f"{price}원", None, None, " / ".join([*features, features[0], ""])) for name, (price, features) in models.items()]
+    snapshot += [("no price", "soon", None, None, "a"), ("no spec", "5", None, None, None), ("blank", "5", None, None, " / ")]
+    want = []
+    for name, (price, features) in models.items():
+        cheaper = [(p, other) for other, (p, held) in models.items() if p < price and set(features) <= set(held)]
+        best = min(cheaper, default=(None, None))
+        want.append((name, price, best[1], best[0]))
+    got = rows(cheaper_alternatives(spark.createDataFrame(snapshot, SNAPSHOT), listed))
+    assert got == sorted(want, key=repr)
+    assert ("part", 2, "wide", 1) in got
+
+
 def test_restock_alerts_equal_a_walk_over_the_hits(spark):
     pick = random.Random(3)
     start = dt.datetime(2026, 6, 1)
