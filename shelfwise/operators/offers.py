@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.prices import parse_won
 from shelfwise.functions.text import strip, tokens
+from shelfwise.session import reliable_checkpoint
 
 
 def name_words(name: Column) -> Column:
@@ -71,17 +72,17 @@ def _subsets(features: Column) -> Column:
 
 
 def _offers_of_wide_sets(sets: DataFrame, wide: DataFrame) -> DataFrame:
-    """needs, offer: what every feature set finds among the ``wide`` sets that hold all of it.
+    """needs, place: what every feature set finds among the ``wide`` sets that hold all of it.
 
     Sets meet at the feature that the fewest wide sets have.
     """
-    holders = wide.select(F.explode("features").alias("feature"), F.col("features").alias("held"), "offer")
+    holders = wide.select(F.explode("features").alias("feature"), F.col("features").alias("held"), "place")
     common = holders.groupBy("feature").agg(F.count("*").alias("sets"))
     rarest = (sets.select("needs", "features", F.explode("features").alias("feature")).join(common, "feature")
               .groupBy("needs", "features").agg(F.count("*").alias("known"), F.min(F.struct("sets", "feature")).alias("rarest"))
               .where(F.col("known") == F.size("features")))
     met = rarest.select("needs", "features", F.col("rarest.feature").alias("feature")).join(holders, "feature")
-    return met.where(F.size(F.array_except("features", "held")) == 0).select("needs", "offer")
+    return met.where(F.size(F.array_except("features", "held")) == 0).select("needs", "place")
 
 
 def cheaper_alternatives(snapshot: DataFrame, listed: int = 12) -> DataFrame:
@@ -97,16 +98,21 @@ def cheaper_alternatives(snapshot: DataFrame, listed: int = 12) -> DataFrame:
     feature sets, not with pairs of them.  Sets of more than ``listed``
     features have too many selections; they are compared with the sets that
     share their rarest feature instead.
+
+    The candidates are stored in order of price and name first, so that the
+    large aggregate keeps one number per selection.
     """
     features = F.filter(F.transform(F.split("spec", "/"), strip), lambda f: f != "")
     models = (snapshot.select("model_name", parse_won(F.col("price_text")).alias("price"),
-                              F.array_sort(F.array_distinct(features)).alias("features"))
+                              F.sort_array(F.array_distinct(features)).alias("features"))
               .where(F.col("price").isNotNull() & (F.size("features") > 0))
               .withColumn("needs", F.array_join("features", "/")))
     sets = models.groupBy("needs", "features").agg(F.min(F.struct("price", "model_name")).alias("offer"))
+    sets = reliable_checkpoint(sets.orderBy("offer").withColumn("place", F.monotonically_increasing_id()))
     narrow, wide = sets.where(F.size("features") <= listed), sets.where(F.size("features") > listed)
-    offers = narrow.select(F.explode(_subsets(F.col("features"))).alias("needs"), "offer").where(F.col("needs") != "")
-    cheapest = offers.unionByName(_offers_of_wide_sets(sets, wide)).groupBy("needs").agg(F.min("offer").alias("offer"))
+    offers = narrow.select(F.explode(_subsets(F.col("features"))).alias("needs"), "place").where(F.col("needs") != "")
+    first = offers.unionByName(_offers_of_wide_sets(sets, wide)).groupBy("needs").agg(F.min("place").alias("place"))
+    cheapest = sets.select("needs").join(first, "needs").join(sets.select("place", "offer"), "place")
     cheaper = F.col("offer.price") < F.col("price")
     return models.select("model_name", "price", "needs").join(cheapest, "needs").select(
         "model_name", "price", F.when(cheaper, F.col("offer.model_name")).alias("alternative"),
