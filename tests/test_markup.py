@@ -5,6 +5,8 @@ import xml.etree.ElementTree as ET
 
 from pyspark.sql import functions as F
 
+import pyarrow as pa
+
 from shelfwise.functions import elements as E
 from shelfwise.functions import markup as M
 from shelfwise.operators import extract as X
@@ -202,3 +204,10 @@ def test_screen_parse_malformed_is_none():
     assert M.parse_screen("<hierarchy><node text='a'") is None
     nodes = M.parse_screen("<hierarchy><node text='a&amp;b' class='c'/></hierarchy>")
     assert nodes[1]["text"] == "a&b" and nodes[1]["cls"] == "c"
+
+
+def test_pages_of_a_large_batch_come_back_in_pieces():
+    batch = pa.array([None, "<p>a</p>" * 40_000, "", "<b>" + "x" * 900_000, "<i>1</i>", "<i>2</i>"])
+    pieces = list(M._page_elements.func(iter([batch])))
+    assert [len(piece) for piece in pieces] == [4, 2]
+    assert pa.concat_arrays(pieces).equals(M.parse_pages(batch.to_pylist()))
