@@ -211,3 +211,11 @@ def test_pages_of_a_large_batch_come_back_in_pieces():
     pieces = list(M._page_elements.func(iter([batch])))
     assert [len(piece) for piece in pieces] == [4, 2]
     assert pa.concat_arrays(pieces).equals(M.parse_pages(batch.to_pylist()))
+
+
+def test_screens_of_a_large_batch_come_back_in_pieces():
+    screen = "<hierarchy>" + "<node text='a'/>" * 20_000 + "</hierarchy>"
+    batch = pa.array([screen, None, screen, screen, screen, "<cut"])
+    pieces = list(M._screen_nodes.func(iter([batch])))
+    assert [len(piece) for piece in pieces] == [5, 1]
+    assert pa.concat_arrays(pieces).to_pylist() == [M.parse_screen(xml) for xml in batch.to_pylist()]
