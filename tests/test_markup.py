@@ -219,3 +219,7 @@ def test_screens_of_a_large_batch_come_back_in_pieces():
     pieces = list(M._screen_nodes.func(iter([batch])))
     assert [len(piece) for piece in pieces] == [5, 1]
     assert pa.concat_arrays(pieces).to_pylist() == [M.parse_screen(xml) for xml in batch.to_pylist()]
+
+
+def test_a_tag_and_the_text_after_it_are_read_at_once():
+    assert len(M._TOKEN.findall("<p>a</p>b<script>if (a<b) c</script>d<br>e<!-- <p> -->f")) == 5
