@@ -89,3 +89,15 @@ def test_delivery_outcomes_follow_the_last_attempt(spark):
     log = spark.createDataFrame(attempts, "run_id long, attempt int, status_code int, error string")
     assert {tuple(r) for r in Q.delivery_outcomes(log).collect()} == {
         (1, "success"), (2, "error"), (3, "failure"), (4, "failure"), (5, "success")}
+
+
+def test_conditions_on_card_fields_do_not_work_them_out_again(spark):
+    from shelfwise.operators.extract import extract_product_cards
+
+    pages = spark.createDataFrame([], "page_id long, page_kind string, run_id long, fetched_at timestamp_ntz, html string")
+
+    def joined_texts(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("array_join(")
+
+    cards = extract_product_cards(pages, dedupe=False)
+    assert joined_texts(C.incoming_rows(cards)) == joined_texts(cards) == 3
