@@ -223,3 +223,14 @@ def test_screens_of_a_large_batch_come_back_in_pieces():
 
 def test_a_tag_and_the_text_after_it_are_read_at_once():
     assert len(M._TOKEN.findall("<p>a</p>b<script>if (a<b) c</script>d<br>e<!-- <p> -->f")) == 5
+
+
+def test_repeated_short_attribute_lists_are_read_once():
+    M._parse_short_attrs.cache_clear()
+    long_link = "/" + "x" * M.SHORT_ATTRS
+    page = f'<p class="name"><a href="{long_link}">A</a></p>'
+    first, second = M.parse_pages([page, page]).to_pylist()
+    assert first == second
+    assert [dict(e["attrs"]) for e in first] == [{}, {"class": "name"}, {"href": long_link}]
+    read = M._parse_short_attrs.cache_info()
+    assert (read.hits, read.misses) == (1, 1)  # long lists, such as links, are not kept
